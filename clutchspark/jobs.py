@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clutchspark.operators.dedupe import one_per_key
-from clutchspark.plans import awards, kills, maps, players, records, teams, trends
-from clutchspark.sources.tables import load_table, table_path
+from clutchspark.plans import awards, kills, maps, players, records, report, teams, trends
+from clutchspark.session import new_run_dir
+from clutchspark.sources import kill_table
+from clutchspark.sources.tables import load_report, load_season, load_table, table_path
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -261,3 +263,35 @@ def kill_type_label_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_kill_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return kills.late_kill_audit(_t(spark, base_dir, "rounds_kills"))
+
+
+# Loading, cleaning and writing
+
+def load_match_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, repeated rows and rows missing keys per season table."""
+    return load_report(load_season(spark, base_dir))
+
+
+def clean_kill_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean kill table (and rejected rows) and return the written table."""
+    out_dir = out_dir or new_run_dir(spark, "clean_kill_feed")
+    clean_path, _ = kill_table.write_clean_kill_feed(_t(spark, base_dir, "rounds_kills"), out_dir)
+    return kill_table.read_kill_table(spark, clean_path)
+
+
+def kill_feed_upsert(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the kill feed day by day into a kill table keyed by kill_id."""
+    target = target or f"{new_run_dir(spark, 'kill_feed_upsert')}/kills"
+    return kill_table.upsert_kill_feed(spark, _t(spark, base_dir, "rounds_kills"), target)
+
+
+def season_report_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the 27 season analyses as tables; resumes when ``out_dir`` is reused."""
+    out_dir = out_dir or new_run_dir(spark, "season_report")
+    return report.run_season_report(spark, load_season(spark, base_dir), out_dir)
+
+
+def export_results_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the 27 season analyses as headerless CSV folders, checked by reading back."""
+    out_dir = out_dir or new_run_dir(spark, "season_csv")
+    return report.export_results_csv(spark, load_season(spark, base_dir), out_dir)

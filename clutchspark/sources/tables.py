@@ -81,3 +81,18 @@ def load_report(tables: dict[str, DataFrame]) -> DataFrame:
             (F.coalesce(F.sum("copies"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
             F.coalesce(F.sum(F.col("copies") * F.col("missing")), F.lit(0)).cast("long").alias("missing_required")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def _load_report_sql() -> str:
+    parts = []
+    for name, schema in SEASON_SCHEMAS.items():
+        keys = [k for k in REQUIRED_KEYS if k in schema.fieldNames()]
+        missing = " OR ".join(f"{k} IS NULL" for k in keys) or "false"
+        parts.append(
+            f"SELECT '{name}' AS table_name, count(*) AS rows, "
+            f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS repeated_rows, "
+            f"count(*) FILTER (WHERE {missing}) AS missing_required FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+LOAD_MATCH_TABLES_SQL = _load_report_sql()
