@@ -16,6 +16,7 @@ from clutchspark.operators.dedupe import one_per_key
 from clutchspark.plans import awards, kills, maps, players, records, report, teams, trends
 from clutchspark.session import new_run_dir
 from clutchspark.sources import kill_table
+from clutchspark.streaming import kill_stream
 from clutchspark.sources.tables import load_report, load_season, load_table, table_path
 
 
@@ -295,3 +296,33 @@ def export_results_csv(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Write the 27 season analyses as headerless CSV folders, checked by reading back."""
     out_dir = out_dir or new_run_dir(spark, "season_csv")
     return report.export_results_csv(spark, load_season(spark, base_dir), out_dir)
+
+
+# Streams over the kill feed
+
+def _stream_to_log(spark: SparkSession, base_dir: str, build, purpose: str, run_dir: str | None):
+    run_dir = run_dir or new_run_dir(spark, purpose)
+    result = build(kill_stream.read_kill_stream(spark, table_path(base_dir, "rounds_kills")))
+    kill_stream.run_to_log(result, f"{run_dir}/log", f"{run_dir}/checkpoint")
+    return run_dir, result.schema
+
+
+def kill_stream_hourly_counts(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Stream the feed into distinct kills per tournament, map and hour."""
+    run_dir, schema = _stream_to_log(spark, base_dir, kill_stream.hourly_kill_counts,
+                                     "kill_stream_hourly_counts", run_dir)
+    return kill_stream.latest_rows(spark, f"{run_dir}/log", schema, ["tournament", "map", "window_start"])
+
+
+def live_match_scoreboard(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Stream the feed into running kills and deaths per game, player and team."""
+    run_dir, schema = _stream_to_log(spark, base_dir, kill_stream.live_scoreboard,
+                                     "live_match_scoreboard", run_dir)
+    return kill_stream.latest_rows(spark, f"{run_dir}/log", schema, ["game_id", "player", "team"])
+
+
+def kill_stream_sessions(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Stream the feed into each player's activity sessions."""
+    run_dir, schema = _stream_to_log(spark, base_dir, kill_stream.kill_sessions,
+                                     "kill_stream_sessions", run_dir)
+    return kill_stream.current_sessions(spark, f"{run_dir}/log", schema)
