@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clutchspark.operators.dedupe import one_per_key
-from clutchspark.plans import awards, kills, maps, players, records, report, teams, trends
+from clutchspark.plans import awards, kills, maps, players, ratings, records, report, teams, trends
 from clutchspark.session import new_run_dir
 from clutchspark.sources import kill_table
 from clutchspark.streaming import kill_stream
@@ -326,3 +326,8 @@ def kill_stream_sessions(spark: SparkSession, base_dir: str, run_dir: str | None
     run_dir, schema = _stream_to_log(spark, base_dir, kill_stream.kill_sessions,
                                      "kill_stream_sessions", run_dir)
     return kill_stream.current_sessions(spark, f"{run_dir}/log", schema)
+
+
+def team_strength_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank of teams on the graph of series results (loser to winner)."""
+    return ratings.team_strength_rank(_series(spark, base_dir))
