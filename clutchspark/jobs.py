@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clutchspark.operators.dedupe import one_per_key
-from clutchspark.plans import awards, kills, maps, players, ratings, records, report, teams, trends
+from clutchspark.plans import awards, kills, maps, models, players, ratings, records, report, teams, trends
 from clutchspark.session import new_run_dir
 from clutchspark.sources import kill_table
 from clutchspark.streaming import kill_stream
@@ -331,3 +331,21 @@ def kill_stream_sessions(spark: SparkSession, base_dir: str, run_dir: str | None
 def team_strength_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """PageRank of teams on the graph of series results (loser to winner)."""
     return ratings.team_strength_rank(_series(spark, base_dir))
+
+
+# Models
+
+def player_role_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Players grouped into play-style clusters from per-map statistics."""
+    return models.player_role_clusters(_t(spark, base_dir, "overview"))
+
+
+def agent_pick_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast pick share per map and agent for the next tournament."""
+    return models.agent_pick_forecast(_t(spark, base_dir, "teams_picked_agents"))
+
+
+def match_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Series-winner model trained on earlier series, scored on the latest ones."""
+    return models.match_outcome_model(_series(spark, base_dir), _games(spark, base_dir),
+                                      _t(spark, base_dir, "overview"))
