@@ -238,20 +238,31 @@ def approx_distinct_players(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Kill events
 
-def _kills(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kills.earliest_deliveries(_t(spark, base_dir, "rounds_kills"))
+def _kills(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The feed collapsed to its earliest delivery per kill_id, reading only ``columns``.
+
+    Copies of a kill that arrive at the same time differ only in how the label
+    is written, so pruning the other columns does not change which copy wins.
+    """
+    needed = ["kill_id", "ingested_at", "kill_type", *columns]
+    raw = _t(spark, base_dir, "rounds_kills")
+    return kills.earliest_deliveries(raw.select(*dict.fromkeys(needed)))
 
 
 def first_bloods_from_kills(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kills.first_bloods_from_kills(_kills(spark, base_dir))
+    return kills.first_bloods_from_kills(_kills(
+        spark, base_dir, "game_id", "round_number", "kill_time", "eliminator", "eliminator_team",
+        "eliminated", "eliminated_team"))
 
 
 def multikill_rounds_from_kills(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kills.multikill_rounds_from_kills(_kills(spark, base_dir))
+    return kills.multikill_rounds_from_kills(_kills(
+        spark, base_dir, "game_id", "round_number", "eliminator", "eliminator_team"))
 
 
 def player_duels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kills.player_duels(_kills(spark, base_dir))
+    return kills.player_duels(_kills(
+        spark, base_dir, "kill_time", "eliminator", "eliminator_team", "eliminated", "eliminated_team"))
 
 
 def kill_type_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -259,7 +270,8 @@ def kill_type_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kill_type_label_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kills.kill_type_label_check(_kills(spark, base_dir))
+    return kills.kill_type_label_check(_kills(
+        spark, base_dir, "game_id", "round_number", "eliminator", "eliminator_team"))
 
 
 def late_kill_audit(spark: SparkSession, base_dir: str) -> DataFrame:
