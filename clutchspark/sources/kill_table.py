@@ -80,54 +80,33 @@ def read_kill_table(spark: SparkSession, path: str) -> DataFrame:
     return _read_target(spark, path).select(*KILL_COLUMNS)
 
 
-def merge_kill_batch(spark: SparkSession, target: str, batch: DataFrame) -> bool:
+def merge_kill_batch(spark: SparkSession, target: str, batch: DataFrame) -> None:
     """Merge one batch of raw deliveries into the table at ``target``.
 
     A new kill_id is inserted; an existing one is replaced only by an earlier
-    delivery. Only partitions holding inserted or replaced rows are rewritten,
-    and the stored table is read for just (kill_id, ingested_at, kill_date) of
-    the batch's ids to decide. Returns whether anything changed.
+    delivery (a stored copy wins ties). The partitions rewritten are those of
+    the batch's kills and those holding a stored copy of one of its kill_ids;
+    the stored table is read for just (kill_id, kill_date) to find the latter.
+    Inside those partitions the earliest delivery per kill_id is kept, which
+    also removes a replaced copy sitting in another day's partition.
     """
     valid, _ = split_valid(batch)
-    # The batch is small next to the table and is read several times below.
-    incoming = with_partition(earliest_deliveries(valid)).persist()
+    incoming = with_partition(earliest_deliveries(valid)).withColumn("src", F.lit(1))
     # Partition overwrites leave no _SUCCESS marker, so the folder itself says
     # whether the table exists; a missing table merges into an empty one.
     current = (_read_target(spark, target) if _exists(spark, target)
                else spark.createDataFrame([], TABLE_SCHEMA))
-    ids = incoming.select("kill_id")
-    # Candidates per kill_id: the stored copies (src 0) and the incoming row (src 1);
-    # the winner is the earliest delivery, stored copies winning ties.
-    stored = (current.select("kill_id", "ingested_at", PARTITION)
-              .join(ids, "kill_id", "left_semi").withColumn("src", F.lit(0)))
-    offered = incoming.select("kill_id", "ingested_at", PARTITION).withColumn("src", F.lit(1))
-    cands = stored.unionByName(offered)
-    order = F.struct(F.col("ingested_at").isNull().alias("late"), "ingested_at", "src", PARTITION)
-    winner = cands.groupBy("kill_id").agg(F.min(order).alias("w"))
-    decided = cands.join(winner, "kill_id").withColumn("won", order == F.col("w"))
-    changes = (decided.where(((F.col("src") == 1) & F.col("won")) | ((F.col("src") == 0) & ~F.col("won")))
-               .select("kill_id", "ingested_at", PARTITION, (F.col("src") == 1).alias("is_insert"))
-               .persist())
-    if changes.isEmpty():
-        incoming.unpersist()
-        changes.unpersist()
-        return False
-    new_rows = incoming.join(changes.where("is_insert").select("kill_id"), "kill_id", "left_semi")
-    touched = changes.select(PARTITION).distinct()
-    gone = changes.where(~F.col("is_insert")).alias("g")
-    kept = (current.join(touched, PARTITION, "left_semi").alias("c")
-            .join(gone, (F.col("c.kill_id") == F.col("g.kill_id"))
-                  & F.col("c.ingested_at").eqNullSafe(F.col("g.ingested_at"))
-                  & (F.col(f"c.{PARTITION}") == F.col(f"g.{PARTITION}")), "left_anti"))
-    rewritten = one_per_key(kept.unionByName(new_rows.select(*kept.columns)), ["kill_id"],
-                            prefer=[F.col("ingested_at").isNull(), F.col("ingested_at")])
+    holding = (current.select("kill_id", PARTITION)
+               .join(incoming.select("kill_id"), "kill_id", "left_semi").select(PARTITION))
+    touched = incoming.select(PARTITION).unionByName(holding).distinct()
+    stored = current.join(touched, PARTITION, "left_semi").withColumn("src", F.lit(0))
+    ingested = F.col("ingested_at")
+    merged = one_per_key(stored.unionByName(incoming.select(*stored.columns)), ["kill_id"],
+                         prefer=[ingested.isNull(), ingested, F.col("src")]).drop("src")
     # The rewrite reads the partitions it replaces, so it is materialised first.
-    staged = cut_lineage(rewritten)
+    staged = cut_lineage(merged)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(target))
-    incoming.unpersist()
-    changes.unpersist()
-    return True
 
 
 def batch_days(rounds_kills: DataFrame) -> list:

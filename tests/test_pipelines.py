@@ -84,10 +84,10 @@ def test_upsert_resumes_and_converges(spark):
     assert spark_rows(partial) != expected
     final = kill_table.upsert_kill_feed(spark, feed, target)
     assert spark_rows(final) == expected
-    # Re-running a merged day changes nothing.
-    day3 = feed.where(F.to_date("ingested_at") == F.lit("2026-03-03"))
-    assert kill_table.merge_kill_batch(spark, target, day3) is False
-    assert spark_rows(kill_table.read_kill_table(spark, target)) == expected
+    # Re-running merged days changes nothing.
+    for day in ("2026-03-03", "2026-03-01"):
+        kill_table.merge_kill_batch(spark, target, feed.where(F.to_date("ingested_at") == F.lit(day)))
+        assert spark_rows(kill_table.read_kill_table(spark, target)) == expected
 
 
 def test_upsert_replaces_only_with_earlier_delivery(spark):
