@@ -361,3 +361,8 @@ def match_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Series-winner model trained on earlier series, scored on the latest ones."""
     return models.match_outcome_model(_series(spark, base_dir), _games(spark, base_dir),
                                       _t(spark, base_dir, "overview"))
+
+
+def team_elo_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Elo ratings replayed over the season's series in time order."""
+    return ratings.team_elo_ratings(_series(spark, base_dir))

@@ -55,3 +55,49 @@ def test_season_graph(spark, sf001):
     series = one_per_match(load_table(spark, "scores", table_path(sf001, "scores")))
     edges = [(r.loser, r.winner) for r in ratings.decided_series(series).collect()]
     _check(jobs.team_strength_rank(spark, sf001), power_iteration(edges))
+
+
+def replay_elo(matches, start=1000.0, k=32.0):
+    """Direct one-by-one replay: matches as (played_at, match_id, team_a, team_b, score_a)."""
+    rating, played, peak = {}, {}, {}
+    for _, _, a, b, score_a in sorted(matches):
+        for t in (a, b):
+            rating.setdefault(t, start)
+            played.setdefault(t, 0)
+            peak.setdefault(t, start)
+        ea = 1.0 / (1.0 + 10 ** ((rating[b] - rating[a]) / 400.0))
+        change = k * (score_a - ea)
+        rating[a] += change
+        rating[b] -= change
+        for t in (a, b):
+            played[t] += 1
+            peak[t] = max(peak[t], rating[t])
+    return rating, played, peak
+
+
+def test_elo_equals_one_by_one_replay(spark, sf001):
+    series = one_per_match(load_table(spark, "scores", table_path(sf001, "scores")))
+    decided = []
+    for r in series.collect():
+        w = r.match_result.split(" won")[0].strip().lower() if " won" in r.match_result else None
+        score = 1.0 if r.team_a.strip().lower() == w else 0.0 if r.team_b.strip().lower() == w else None
+        if score is not None:
+            decided.append((r.played_at, r.match_id, r.team_a, r.team_b, score))
+    rating, played, peak = replay_elo(decided)
+    got = {r.team: r for r in jobs.team_elo_ratings(spark, sf001).collect()}
+    for team, value in rating.items():
+        assert abs(got[team].rating - value) < 1e-9
+        assert got[team].matches == played[team]
+        assert abs(got[team].peak - peak[team]) < 1e-9
+
+
+def test_elo_skips_undecided_and_keeps_idle_teams(spark):
+    import datetime as dt
+    t0 = dt.datetime(2026, 1, 1)
+    # Made-up series: X beats Y, then an undecided series between Y and Z.
+    rows = [(1, "X", "Y", "X won", t0), (2, "Y", "Z", "Nobody won", t0 + dt.timedelta(days=1))]
+    series = spark.createDataFrame(rows, "match_id long, team_a string, team_b string, "
+                                         "match_result string, played_at timestamp")
+    got = {r.team: (round(r.rating, 6), r.matches, round(r.peak, 6))
+           for r in ratings.team_elo_ratings(series).collect()}
+    assert got == {"X": (1016.0, 1, 1016.0), "Y": (984.0, 1, 1000.0), "Z": (1000.0, 0, 1000.0)}
