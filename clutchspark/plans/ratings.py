@@ -86,21 +86,21 @@ def team_strength_rank(series: DataFrame, damping: float = 0.85, tolerance: floa
     return scored.select("team", "score", F.row_number().over(order).cast("long").alias("rank"))
 
 
-def team_elo_ratings(series: DataFrame, start: float = 1000.0, k_factor: float = 32.0,
-                     max_rounds: int = 100_000) -> DataFrame:
+def team_elo_ratings(series: DataFrame, start: float = 1000.0, k_factor: float = 32.0) -> DataFrame:
     """Elo rating of every team, replayed over the decided series in time order.
 
     Series are applied in (played_at, match_id) order. Each round applies, at
     once, every pending series that is the earliest pending one for both of
     its teams: those series share no team, and each sees its teams' ratings
     after all their earlier series, so the result equals a one-by-one replay.
-    Rounds are joins over the pending series and the per-team rating table;
-    the number of rounds is the longest chain of series linked through a
-    shared team, not the number of series. Each round's tables are
-    checkpointed to keep the plan flat.
+    The globally earliest pending series always qualifies, so every round
+    makes progress. Rounds are joins over the pending series and the per-team
+    rating table; the number of rounds is the longest chain of series linked
+    through a shared team, not the number of series. Each round's tables are
+    written to the shared folder to keep the plan flat.
 
     One row per team in any series: final rating, series applied and the peak
-    rating (the starting rating counts).
+    rating reached (the starting rating counts).
     """
     w = F.trim(F.lower(winner_name("match_result")))
     decided = series.select(
@@ -110,11 +110,10 @@ def team_elo_ratings(series: DataFrame, start: float = 1000.0, k_factor: float =
     pending = cut_lineage(decided.where(F.col("score_a").isNotNull()))
     teams = (series.select(F.col("team_a").alias("team"))
              .unionByName(series.select(F.col("team_b").alias("team"))).distinct())
-    state = cut_lineage(teams.select("team", F.lit(start).alias("rating"), F.lit(0).cast("long").alias("matches"),
-                                     F.lit(start).alias("peak")))
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
+    state = cut_lineage(teams.select("team", F.lit(start).alias("rating"),
+                                     F.lit(0).cast("long").alias("matches"),
+                                     F.lit(start).alias("peak_rating")))
+    while True:
         sides = pending.select("ord", F.inline(F.array(F.struct(F.col("team_a").alias("team")),
                                                        F.struct(F.col("team_b").alias("team")))))
         first = sides.groupBy("team").agg(F.min("ord").alias("first"))
@@ -128,14 +127,17 @@ def team_elo_ratings(series: DataFrame, start: float = 1000.0, k_factor: float =
                  .join(state.select(F.col("team").alias("team_b"), F.col("rating").alias("rb")), "team_b"))
         expected_a = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (F.col("rb") - F.col("ra")) / 400.0))
         change = F.lit(k_factor) * (F.col("score_a") - expected_a)
-        updates = rated.select("match_id", F.inline(F.array(
+        updates = cut_lineage(rated.select("match_id", F.inline(F.array(
             F.struct(F.col("team_a").alias("team"), (F.col("ra") + change).alias("new_rating")),
-            F.struct(F.col("team_b").alias("team"), (F.col("rb") - change).alias("new_rating")))))
-        updates = cut_lineage(updates)
+            F.struct(F.col("team_b").alias("team"), (F.col("rb") - change).alias("new_rating"))))))
+        # An empty frontier means nothing is pending: the earliest pending
+        # series would otherwise always be in it.
+        if updates.isEmpty():
+            break
         merged = state.join(updates.select("team", "new_rating"), "team", "left")
         state = cut_lineage(merged.select(
             "team", F.coalesce("new_rating", "rating").alias("rating"),
             (F.col("matches") + F.col("new_rating").isNotNull().cast("long")).alias("matches"),
-            F.greatest("peak", F.coalesce("new_rating", "peak")).alias("peak")))
+            F.greatest("peak_rating", F.coalesce("new_rating", "peak_rating")).alias("peak_rating")))
         pending = cut_lineage(pending.join(updates.select("match_id").distinct(), "match_id", "left_anti"))
     return state

@@ -93,11 +93,17 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return the copy.
+    """Write ``df`` as a Parquet table in the shared folder and return it read back.
 
     Used before overwriting a table the plan also reads, and to keep iterative
-    plans (ratings) from growing without bound. Reliable ``checkpoint`` is used,
-    never ``localCheckpoint``, so a lost executor does not lose the data.
+    plans (ratings) from growing without bound. The copy lives on shared
+    storage (never ``localCheckpoint``), so a lost executor does not lose it.
+    A written table is used rather than ``Dataset.checkpoint``: the checkpointed
+    plan keeps details of the plan it replaced, and in loops that join a table
+    with its own previous version that carried-over part doubles every step.
+    The read-back plan starts fresh each time.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, "lineage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

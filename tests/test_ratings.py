@@ -88,7 +88,7 @@ def test_elo_equals_one_by_one_replay(spark, sf001):
     for team, value in rating.items():
         assert abs(got[team].rating - value) < 1e-9
         assert got[team].matches == played[team]
-        assert abs(got[team].peak - peak[team]) < 1e-9
+        assert abs(got[team].peak_rating - peak[team]) < 1e-9
 
 
 def test_elo_skips_undecided_and_keeps_idle_teams(spark):
@@ -98,6 +98,6 @@ def test_elo_skips_undecided_and_keeps_idle_teams(spark):
     rows = [(1, "X", "Y", "X won", t0), (2, "Y", "Z", "Nobody won", t0 + dt.timedelta(days=1))]
     series = spark.createDataFrame(rows, "match_id long, team_a string, team_b string, "
                                          "match_result string, played_at timestamp")
-    got = {r.team: (round(r.rating, 6), r.matches, round(r.peak, 6))
+    got = {r.team: (round(r.rating, 6), r.matches, round(r.peak_rating, 6))
            for r in ratings.team_elo_ratings(series).collect()}
     assert got == {"X": (1016.0, 1, 1016.0), "Y": (984.0, 1, 1000.0), "Z": (1000.0, 0, 1000.0)}
