@@ -34,7 +34,7 @@ def decided_series(series: DataFrame) -> DataFrame:
 
 
 def team_strength_rank(series: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-                       max_iterations: int = 2000, block: int = 1) -> DataFrame:
+                       max_iterations: int = 2000, block: int = 10) -> DataFrame:
     """PageRank score and rank of every team in a decided series.
 
     Teams without an out-edge (never lost) spread their score evenly over all
