@@ -119,36 +119,60 @@ FORM_FIELDS = ["prior_maps", "prior_map_wins", "prior_rounds_won", "prior_rounds
 def team_form_at_series(series: DataFrame, games: DataFrame, overview: DataFrame) -> DataFrame:
     """Per series and side: the team's record over the maps it played before the series.
 
-    An as-of join done with one window per team: map rows carry the team's
-    running totals, series rows are placed on the same timeline (before any
-    map at the same instant) and take the latest running totals above them.
-    Nothing pairs a series with every earlier map.
+    "Before" means a map whose ``played_at`` is earlier than the series'. The
+    as-of join is split by calendar day so that no step holds a team's whole
+    history in one task:
+
+    * maps are summed per team and day (combined inside each task first);
+    * a window per team over those day rows adds up all earlier days; it sees
+      one row per day the team was active, a number bounded by the calendar;
+    * maps earlier on the series' own day are joined on (team, day), which
+      pairs a series only with the few maps its teams played that day.
+
+    Nothing pairs a series with every earlier map. ``form_before`` is NULL for
+    a team with no earlier map.
     """
     acs = (overview.where(F.col("side") == "both").groupBy("game_id", "team")
            .agg(F.sum("average_combat_score").alias("acs_sum"),
                 F.count("average_combat_score").alias("acs_n")))
-    maps = _team_map_rows(games).join(acs, ["game_id", "team"], "left")
-    upto = Window.partitionBy("team").orderBy("played_at", "game_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = maps.select(
-        "team", F.col("played_at").alias("t"), F.lit(1).alias("kind"),
-        F.lit(None).cast("long").alias("match_id"), F.lit(None).cast("string").alias("side"),
-        F.struct(F.count(F.lit(1)).over(upto).alias("prior_maps"),
-                 F.sum((F.col("won") > F.col("lost")).cast("long")).over(upto).alias("prior_map_wins"),
-                 F.sum("won").over(upto).cast("long").alias("prior_rounds_won"),
-                 F.sum(F.col("won") + F.col("lost")).over(upto).cast("long").alias("prior_rounds"),
-                 (F.sum("acs_sum").over(upto) / F.sum("acs_n").over(upto)).alias("prior_acs"))
-        .alias("form"))
+    metrics = {
+        "prior_maps": F.lit(1).cast("long"),
+        "prior_map_wins": (F.col("won") > F.col("lost")).cast("long"),
+        "prior_rounds_won": F.col("won").cast("long"),
+        "prior_rounds": (F.col("won") + F.col("lost")).cast("long"),
+        "acs_sum": F.coalesce("acs_sum", F.lit(0)).cast("long"),
+        "acs_n": F.coalesce("acs_n", F.lit(0)).cast("long"),
+    }
+    maps = (_team_map_rows(games).join(acs, ["game_id", "team"], "left")
+            .select("team", "played_at", F.to_date("played_at").alias("day"),
+                    *[c.alias(n) for n, c in metrics.items()]))
     asks = series.select(F.inline(F.array(
         F.struct(F.col("team_a").alias("team"), F.lit("a").alias("side")),
         F.struct(F.col("team_b").alias("team"), F.lit("b").alias("side")))), "match_id", "played_at")
-    asks = asks.select("team", F.col("played_at").alias("t"), F.lit(0).alias("kind"), "match_id", "side",
-                       F.lit(None).cast(running.schema["form"].dataType).alias("form"))
-    timeline = Window.partitionBy("team").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    return (running.unionByName(asks)
-            .withColumn("form_before", F.last("form", ignorenulls=True).over(timeline))
-            .where(F.col("kind") == 0)
-            .select("match_id", "side", "form_before"))
+    asks = asks.withColumn("day", F.to_date("played_at"))
+
+    # Totals of all days before each (team, day) a series is played on. The
+    # series days enter with zero counts so that each has a row to read.
+    zero = [F.lit(0).cast("long").alias(n) for n in metrics]
+    daily = (maps.select("team", "day", *metrics)
+             .unionByName(asks.select("team", "day", *zero))
+             .groupBy("team", "day").agg(*[F.sum(n).alias(n) for n in metrics]))
+    earlier_days = Window.partitionBy("team").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before_day = daily.select("team", "day", *[F.coalesce(F.sum(n).over(earlier_days), F.lit(0)).alias(n)
+                                               for n in metrics])
+
+    # Maps on the series' own day that started before it.
+    same_day = (asks.alias("s").join(maps.alias("m"), ["team", "day"])
+                .where(F.col("m.played_at") < F.col("s.played_at"))
+                .groupBy("match_id", "side").agg(*[F.sum(f"m.{n}").alias(f"today_{n}") for n in metrics]))
+
+    totals = (asks.join(before_day, ["team", "day"]).join(same_day, ["match_id", "side"], "left")
+              .select("match_id", "side", *[(F.col(n) + F.coalesce(f"today_{n}", F.lit(0))).alias(n)
+                                            for n in metrics]))
+    form = F.struct("prior_maps", "prior_map_wins", "prior_rounds_won", "prior_rounds",
+                    fraction("acs_sum", "acs_n").alias("prior_acs"))
+    return totals.select("match_id", "side",
+                         F.when(F.col("prior_maps") > 0, form).alias("form_before"))
 
 
 def series_features(series: DataFrame, games: DataFrame, overview: DataFrame) -> DataFrame:
