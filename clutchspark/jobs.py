@@ -366,3 +366,8 @@ def match_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def team_elo_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Elo ratings replayed over the season's series in time order."""
     return ratings.team_elo_ratings(_series(spark, base_dir))
+
+
+def team_elo_ratings_per_tournament(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Elo ratings replayed separately within each tournament, every team starting level."""
+    return ratings.team_elo_ratings(_series(spark, base_dir), by=("tournament",))

@@ -86,7 +86,8 @@ def team_strength_rank(series: DataFrame, damping: float = 0.85, tolerance: floa
     return scored.select("team", "score", F.row_number().over(order).cast("long").alias("rank"))
 
 
-def team_elo_ratings(series: DataFrame, start: float = 1000.0, k_factor: float = 32.0) -> DataFrame:
+def team_elo_ratings(series: DataFrame, start: float = 1000.0, k_factor: float = 32.0,
+                     by: tuple[str, ...] = ()) -> DataFrame:
     """Elo rating of every team, replayed over the decided series in time order.
 
     Series are applied in (played_at, match_id) order. Each round applies, at
@@ -99,44 +100,55 @@ def team_elo_ratings(series: DataFrame, start: float = 1000.0, k_factor: float =
     through a shared team, not the number of series. Each round's tables are
     written to the shared folder to keep the plan flat.
 
-    One row per team in any series: final rating, series applied and the peak
-    rating reached (the starting rating counts).
+    ``by`` names columns of ``series`` (such as ``tournament``) that split the
+    replay into independent ones: a team then has one rating per value, all
+    starting at ``start``, and the splits replay side by side in the same
+    rounds.
+
+    One row per team (and ``by`` value) in any series: final rating, series
+    applied and the peak rating reached (the starting rating counts).
     """
+    by = list(by)
     w = F.trim(F.lower(winner_name("match_result")))
     decided = series.select(
-        "match_id", "team_a", "team_b", F.struct("played_at", "match_id").alias("ord"),
+        *by, "match_id", "team_a", "team_b", F.struct("played_at", "match_id").alias("ord"),
         F.when(F.trim(F.lower("team_a")) == w, F.lit(1.0))
         .when(F.trim(F.lower("team_b")) == w, F.lit(0.0)).alias("score_a"))
     pending = cut_lineage(decided.where(F.col("score_a").isNotNull()))
-    teams = (series.select(F.col("team_a").alias("team"))
-             .unionByName(series.select(F.col("team_b").alias("team"))).distinct())
-    state = cut_lineage(teams.select("team", F.lit(start).alias("rating"),
+    teams = (series.select(*by, F.col("team_a").alias("team"))
+             .unionByName(series.select(*by, F.col("team_b").alias("team"))).distinct())
+    state = cut_lineage(teams.select(*by, "team", F.lit(start).alias("rating"),
                                      F.lit(0).cast("long").alias("matches"),
                                      F.lit(start).alias("peak_rating")))
+
+    def of_side(df: DataFrame, side: str, **renames: str) -> DataFrame:
+        return df.select(*by, F.col("team").alias(f"team_{side}"),
+                         *[F.col(old).alias(new) for new, old in renames.items()])
+
     while True:
-        sides = pending.select("ord", F.inline(F.array(F.struct(F.col("team_a").alias("team")),
-                                                       F.struct(F.col("team_b").alias("team")))))
-        first = sides.groupBy("team").agg(F.min("ord").alias("first"))
+        sides = pending.select(*by, "ord", F.inline(F.array(F.struct(F.col("team_a").alias("team")),
+                                                            F.struct(F.col("team_b").alias("team")))))
+        first = sides.groupBy(*by, "team").agg(F.min("ord").alias("first"))
         frontier = (pending
-                    .join(first.select(F.col("team").alias("team_a"), F.col("first").alias("first_a")), "team_a")
-                    .join(first.select(F.col("team").alias("team_b"), F.col("first").alias("first_b")), "team_b")
+                    .join(of_side(first, "a", first_a="first"), [*by, "team_a"])
+                    .join(of_side(first, "b", first_b="first"), [*by, "team_b"])
                     .where((F.col("ord") == F.col("first_a")) & (F.col("ord") == F.col("first_b")))
-                    .select("match_id", "team_a", "team_b", "score_a"))
+                    .select(*by, "match_id", "team_a", "team_b", "score_a"))
         rated = (frontier
-                 .join(state.select(F.col("team").alias("team_a"), F.col("rating").alias("ra")), "team_a")
-                 .join(state.select(F.col("team").alias("team_b"), F.col("rating").alias("rb")), "team_b"))
+                 .join(of_side(state, "a", ra="rating"), [*by, "team_a"])
+                 .join(of_side(state, "b", rb="rating"), [*by, "team_b"]))
         expected_a = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (F.col("rb") - F.col("ra")) / 400.0))
         change = F.lit(k_factor) * (F.col("score_a") - expected_a)
-        updates = cut_lineage(rated.select("match_id", F.inline(F.array(
+        updates = cut_lineage(rated.select(*by, "match_id", F.inline(F.array(
             F.struct(F.col("team_a").alias("team"), (F.col("ra") + change).alias("new_rating")),
             F.struct(F.col("team_b").alias("team"), (F.col("rb") - change).alias("new_rating"))))))
         # An empty frontier means nothing is pending: the earliest pending
         # series would otherwise always be in it.
         if updates.isEmpty():
             break
-        merged = state.join(updates.select("team", "new_rating"), "team", "left")
+        merged = state.join(updates.select(*by, "team", "new_rating"), [*by, "team"], "left")
         state = cut_lineage(merged.select(
-            "team", F.coalesce("new_rating", "rating").alias("rating"),
+            *by, "team", F.coalesce("new_rating", "rating").alias("rating"),
             (F.col("matches") + F.col("new_rating").isNotNull().cast("long")).alias("matches"),
             F.greatest("peak_rating", F.coalesce("new_rating", "peak_rating")).alias("peak_rating")))
         pending = cut_lineage(pending.join(updates.select("match_id").distinct(), "match_id", "left_anti"))

@@ -101,3 +101,26 @@ def test_elo_skips_undecided_and_keeps_idle_teams(spark):
     got = {r.team: (round(r.rating, 6), r.matches, round(r.peak_rating, 6))
            for r in ratings.team_elo_ratings(series).collect()}
     assert got == {"X": (1016.0, 1, 1016.0), "Y": (984.0, 1, 1000.0), "Z": (1000.0, 0, 1000.0)}
+
+
+def test_elo_per_tournament_equals_separate_replays(spark, sf001):
+    series = one_per_match(load_table(spark, "scores", table_path(sf001, "scores")))
+    by_tournament = {}
+    for r in series.collect():
+        w = r.match_result.split(" won")[0].strip().lower() if " won" in r.match_result else None
+        score = 1.0 if r.team_a.strip().lower() == w else 0.0 if r.team_b.strip().lower() == w else None
+        if score is not None:
+            by_tournament.setdefault(r.tournament, []).append((r.played_at, r.match_id, r.team_a, r.team_b, score))
+    got = {(r.tournament, r.team): r for r in jobs.team_elo_ratings_per_tournament(spark, sf001).collect()}
+    expected_keys = set()
+    for tournament, matches in by_tournament.items():
+        rating, played, peak = replay_elo(matches)
+        for team, value in rating.items():
+            expected_keys.add((tournament, team))
+            row = got[(tournament, team)]
+            assert abs(row.rating - value) < 1e-9
+            assert row.matches == played[team]
+            assert abs(row.peak_rating - peak[team]) < 1e-9
+    # Teams whose only series in a tournament were undecided keep the start.
+    for key in set(got) - expected_keys:
+        assert (got[key].rating, got[key].matches, got[key].peak_rating) == (1000.0, 0, 1000.0)
