@@ -18,6 +18,9 @@ from clutchspark.session import cut_lineage
 # Largest number of teams whose rank table is broadcast to every task.
 BROADCAST_TEAMS = 1_000_000
 
+# Elo rounds between writes of the rating and pending tables.
+LINEAGE_ROUNDS = 8
+
 
 def decided_series(series: DataFrame) -> DataFrame:
     """(winner, loser) per series whose result names one of its two teams.
@@ -109,6 +112,7 @@ def team_elo_ratings(series: DataFrame, start: float = 1000.0, k_factor: float =
     applied and the peak rating reached (the starting rating counts).
     """
     by = list(by)
+    rounds = 0
     w = F.trim(F.lower(winner_name("match_result")))
     decided = series.select(
         *by, "match_id", "team_a", "team_b", F.struct("played_at", "match_id").alias("ord"),
@@ -147,9 +151,14 @@ def team_elo_ratings(series: DataFrame, start: float = 1000.0, k_factor: float =
         if updates.isEmpty():
             break
         merged = state.join(updates.select(*by, "team", "new_rating"), [*by, "team"], "left")
-        state = cut_lineage(merged.select(
+        state = merged.select(
             *by, "team", F.coalesce("new_rating", "rating").alias("rating"),
             (F.col("matches") + F.col("new_rating").isNotNull().cast("long")).alias("matches"),
-            F.greatest("peak_rating", F.coalesce("new_rating", "peak_rating")).alias("peak_rating")))
-        pending = cut_lineage(pending.join(updates.select("match_id").distinct(), "match_id", "left_anti"))
+            F.greatest("peak_rating", F.coalesce("new_rating", "peak_rating")).alias("peak_rating"))
+        pending = pending.join(updates.select("match_id"), "match_id", "left_anti")
+        rounds += 1
+        # The rating and pending tables gain one join per round over the
+        # written updates; they are written every few rounds to keep it short.
+        if rounds % LINEAGE_ROUNDS == 0:
+            state, pending = cut_lineage(state), cut_lineage(pending)
     return state
