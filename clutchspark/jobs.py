@@ -265,6 +265,13 @@ def player_duels(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, base_dir, "kill_time", "eliminator", "eliminator_team", "eliminated", "eliminated_team"))
 
 
+def trade_kills(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per player and team: kills that avenged a teammate within five seconds, and deaths avenged."""
+    return kills.trade_kills(_kills(
+        spark, base_dir, "game_id", "round_number", "kill_time", "eliminator", "eliminator_team",
+        "eliminated", "eliminated_team"))
+
+
 def kill_type_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return kills.kill_type_audit(_t(spark, base_dir, "rounds_kills"))
 

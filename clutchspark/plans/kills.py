@@ -149,6 +149,70 @@ FROM k GROUP BY eliminator, eliminator_team, eliminated, eliminated_team
 """
 
 
+def trade_kills(kills: DataFrame, window_seconds: int = 5) -> DataFrame:
+    """Per player and team: kills, deaths, trade kills and traded deaths.
+
+    A kill trades a teammate's death when, in the same round, it eliminates
+    the player who made that death, from the victim's team, at most
+    ``window_seconds`` later (simultaneous kills count). ``trade_kills``
+    counts a player's kills that traded at least one death; ``traded_deaths``
+    counts deaths a teammate traded. ``kills`` is the collapsed feed.
+
+    The pairing is an equi-join of each death with the deaths of its killer in
+    the same round: a player dies about once per round, so a death meets at
+    most a handful of candidate trades whatever the size of the feed.
+    """
+    window = F.lit(window_seconds * 1_000_000)
+    deaths = kills.select(*ROUND_KEYS, F.col("kill_id").alias("d_id"), F.col("kill_time").alias("d_time"),
+                          F.col("eliminator").alias("target"), F.col("eliminator_team").alias("target_team"),
+                          F.col("eliminated").alias("d_player"), F.col("eliminated_team").alias("d_team"))
+    answers = kills.select(*ROUND_KEYS, F.col("kill_id").alias("t_id"), F.col("kill_time").alias("t_time"),
+                           F.col("eliminated").alias("target"), F.col("eliminated_team").alias("target_team"),
+                           F.col("eliminator").alias("t_player"), F.col("eliminator_team").alias("t_team"))
+    gap = F.unix_micros("t_time") - F.unix_micros("d_time")
+    pairs = (deaths.join(answers, [*ROUND_KEYS, "target", "target_team"])
+             .where((F.col("t_team") == F.col("d_team")) & (F.col("t_id") != F.col("d_id"))
+                    & (gap >= 0) & (gap <= window)))
+
+    def tagged(df: DataFrame, player: str, team: str, flag: int) -> DataFrame:
+        flags = [F.lit(int(i == flag)).alias(n) for i, n in
+                 enumerate(["kills", "deaths", "trade_kills", "traded_deaths"])]
+        return df.select(F.col(player).alias("player"), F.col(team).alias("team"), *flags)
+
+    rows = (tagged(kills, "eliminator", "eliminator_team", 0)
+            .unionByName(tagged(kills, "eliminated", "eliminated_team", 1))
+            .unionByName(tagged(pairs.select("t_id", "t_player", "t_team").distinct(), "t_player", "t_team", 2))
+            .unionByName(tagged(pairs.select("d_id", "d_player", "d_team").distinct(), "d_player", "d_team", 3)))
+    totals = rows.groupBy("player", "team").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ["kills", "deaths", "trade_kills", "traded_deaths"]])
+    return totals.select("player", "team", "kills", "deaths", "trade_kills", "traded_deaths",
+                         fraction("trade_kills", "kills").alias("trade_kill_share"),
+                         fraction("traded_deaths", "deaths").alias("traded_death_share"))
+
+
+TRADE_KILLS_SQL = f"""
+WITH k AS ({_COLLAPSED_KILLS_SQL}),
+p AS (
+  SELECT t.kill_id AS t_id, t.eliminator AS t_player, t.eliminator_team AS t_team,
+         d.kill_id AS d_id, d.eliminated AS d_player, d.eliminated_team AS d_team
+  FROM k d JOIN k t
+    ON d.game_id = t.game_id AND d.round_number = t.round_number
+   AND t.eliminated = d.eliminator AND t.eliminated_team = d.eliminator_team
+   AND t.eliminator_team = d.eliminated_team AND t.kill_id <> d.kill_id
+   AND epoch_us(t.kill_time) - epoch_us(d.kill_time) BETWEEN 0 AND 5000000),
+e AS (
+  SELECT eliminator AS player, eliminator_team AS team, 1 AS kills, 0 AS deaths, 0 AS tk, 0 AS td FROM k
+  UNION ALL SELECT eliminated, eliminated_team, 0, 1, 0, 0 FROM k
+  UNION ALL SELECT t_player, t_team, 0, 0, 1, 0 FROM (SELECT DISTINCT t_id, t_player, t_team FROM p)
+  UNION ALL SELECT d_player, d_team, 0, 0, 0, 1 FROM (SELECT DISTINCT d_id, d_player, d_team FROM p))
+SELECT player, team, CAST(sum(kills) AS BIGINT) AS kills, CAST(sum(deaths) AS BIGINT) AS deaths,
+       CAST(sum(tk) AS BIGINT) AS trade_kills, CAST(sum(td) AS BIGINT) AS traded_deaths,
+       CASE WHEN sum(kills) > 0 THEN sum(tk) / sum(kills) END AS trade_kill_share,
+       CASE WHEN sum(deaths) > 0 THEN sum(td) / sum(deaths) END AS traded_death_share
+FROM e GROUP BY player, team
+"""
+
+
 def kill_type_audit(rounds_kills: DataFrame) -> DataFrame:
     """Each raw kill label with its normalised form, row count and whether it is clean."""
     normal = normalised_label("raw_kill_type")

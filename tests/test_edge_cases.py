@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from clutchspark.plans import awards, kills, maps, players, teams, trends
@@ -190,3 +192,34 @@ def test_empty_inputs_keep_schema(spark):
                trends.player_progression):
         out = fn(empty)
         assert out.count() == 0 and out.columns
+
+
+def test_trade_kills_pairs_deaths_with_the_killers_death(spark):
+    t0 = dt.datetime(2026, 5, 1, 12)
+    s = dt.timedelta(seconds=1)
+    # Made-up round 1 (game 1): E1 kills A1 and A2; A3 kills E1 four seconds
+    # after A2's death (a trade) but six after A1's (too late); E2 kills A3
+    # two seconds later (trading E1); A4 kills E3, who killed nobody.
+    # Round 2: E2 kills A1 and A1's teammate A5 kills E2 at the same instant.
+    rows = [
+        (1, 1, 1, t0, "E1", "Red", "A1", "Blue"),
+        (2, 1, 1, t0 + 2 * s, "E1", "Red", "A2", "Blue"),
+        (3, 1, 1, t0 + 6 * s, "A3", "Blue", "E1", "Red"),
+        (4, 1, 1, t0 + 8 * s, "E2", "Red", "A3", "Blue"),
+        (5, 1, 1, t0 + 9 * s, "A4", "Blue", "E3", "Red"),
+        (6, 1, 2, t0 + 100 * s, "E2", "Red", "A1", "Blue"),
+        (7, 1, 2, t0 + 100 * s, "A5", "Blue", "E2", "Red"),
+    ]
+    df = spark.createDataFrame(rows, "kill_id long, game_id long, round_number int, kill_time timestamp, "
+                                     "eliminator string, eliminator_team string, eliminated string, "
+                                     "eliminated_team string")
+    got = {(r.player, r.team): (r.kills, r.deaths, r.trade_kills, r.traded_deaths)
+           for r in kills.trade_kills(df).collect()}
+    assert got[("A3", "Blue")] == (1, 1, 1, 0)
+    assert got[("A2", "Blue")] == (0, 1, 0, 1)
+    assert got[("A1", "Blue")] == (0, 2, 0, 1)
+    assert got[("A5", "Blue")] == (1, 0, 1, 0)
+    assert got[("A4", "Blue")] == (1, 0, 0, 0)
+    assert got[("E1", "Red")] == (2, 1, 0, 1)
+    assert got[("E2", "Red")] == (2, 1, 1, 0)
+    assert got[("E3", "Red")] == (0, 1, 0, 0)
