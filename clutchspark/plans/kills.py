@@ -161,8 +161,13 @@ def trade_kills(kills: DataFrame, window_seconds: int = 5) -> DataFrame:
     The pairing is an equi-join of each death with the deaths of its killer in
     the same round: a player dies about once per round, so a death meets at
     most a handful of candidate trades whatever the size of the feed.
+
+    Kills without a kill_id are left out. Every use of ``kills`` below then
+    starts from the same filtered plan, so Spark computes the collapse once
+    and reuses its shuffle for all of them.
     """
     window = F.lit(window_seconds * 1_000_000)
+    kills = kills.where(F.col("kill_id").isNotNull())
     deaths = kills.select(*ROUND_KEYS, F.col("kill_id").alias("d_id"), F.col("kill_time").alias("d_time"),
                           F.col("eliminator").alias("target"), F.col("eliminator_team").alias("target_team"),
                           F.col("eliminated").alias("d_player"), F.col("eliminated_team").alias("d_team"))
@@ -191,7 +196,7 @@ def trade_kills(kills: DataFrame, window_seconds: int = 5) -> DataFrame:
 
 
 TRADE_KILLS_SQL = f"""
-WITH k AS ({_COLLAPSED_KILLS_SQL}),
+WITH k AS (SELECT * FROM ({_COLLAPSED_KILLS_SQL}) WHERE kill_id IS NOT NULL),
 p AS (
   SELECT t.kill_id AS t_id, t.eliminator AS t_player, t.eliminator_team AS t_team,
          d.kill_id AS d_id, d.eliminated AS d_player, d.eliminated_team AS d_team
