@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clutchspark.functions.text import winner_name
-from clutchspark.session import cut_lineage
+from clutchspark.session import cut_lineage, remove_written
 
 # Largest number of teams whose rank table is broadcast to every task.
 BROADCAST_TEAMS = 1_000_000
@@ -113,17 +113,19 @@ def team_elo_ratings(series: DataFrame, start: float = 1000.0, k_factor: float =
     """
     by = list(by)
     rounds = 0
+    # Tables written for this replay that a later plan may still read.
+    live: list[str] = []
     w = F.trim(F.lower(winner_name("match_result")))
     decided = series.select(
         *by, "match_id", "team_a", "team_b", F.struct("played_at", "match_id").alias("ord"),
         F.when(F.trim(F.lower("team_a")) == w, F.lit(1.0))
         .when(F.trim(F.lower("team_b")) == w, F.lit(0.0)).alias("score_a"))
-    pending = cut_lineage(decided.where(F.col("score_a").isNotNull()))
+    pending = cut_lineage(decided.where(F.col("score_a").isNotNull()), live)
     teams = (series.select(*by, F.col("team_a").alias("team"))
              .unionByName(series.select(*by, F.col("team_b").alias("team"))).distinct())
     state = cut_lineage(teams.select(*by, "team", F.lit(start).alias("rating"),
                                      F.lit(0).cast("long").alias("matches"),
-                                     F.lit(start).alias("peak_rating")))
+                                     F.lit(start).alias("peak_rating")), live)
 
     def of_side(df: DataFrame, side: str, **renames: str) -> DataFrame:
         return df.select(*by, F.col("team").alias(f"team_{side}"),
@@ -145,7 +147,7 @@ def team_elo_ratings(series: DataFrame, start: float = 1000.0, k_factor: float =
         change = F.lit(k_factor) * (F.col("score_a") - expected_a)
         updates = cut_lineage(rated.select(*by, "match_id", F.inline(F.array(
             F.struct(F.col("team_a").alias("team"), (F.col("ra") + change).alias("new_rating")),
-            F.struct(F.col("team_b").alias("team"), (F.col("rb") - change).alias("new_rating"))))))
+            F.struct(F.col("team_b").alias("team"), (F.col("rb") - change).alias("new_rating"))))), live)
         # An empty frontier means nothing is pending: the earliest pending
         # series would otherwise always be in it.
         if updates.isEmpty():
@@ -160,5 +162,10 @@ def team_elo_ratings(series: DataFrame, start: float = 1000.0, k_factor: float =
         # The rating and pending tables gain one join per round over the
         # written updates; they are written every few rounds to keep it short.
         if rounds % LINEAGE_ROUNDS == 0:
-            state, pending = cut_lineage(state), cut_lineage(pending)
+            fresh: list[str] = []
+            state, pending = cut_lineage(state, fresh), cut_lineage(pending, fresh)
+            # The new tables were read from everything written before; no
+            # remaining plan reads those any more.
+            remove_written(series.sparkSession, live)
+            live = fresh
     return state

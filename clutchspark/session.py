@@ -92,7 +92,7 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def cut_lineage(df):
+def cut_lineage(df, written: list[str] | None = None):
     """Write ``df`` as a Parquet table in the shared folder and return it read back.
 
     Used before overwriting a table the plan also reads, and to keep iterative
@@ -102,8 +102,23 @@ def cut_lineage(df):
     plan keeps details of the plan it replaced, and in loops that join a table
     with its own previous version that carried-over part doubles every step.
     The read-back plan starts fresh each time.
+
+    When ``written`` is given, the new table's path is appended to it so the
+    caller can remove the table with :func:`remove_written` once no plan
+    reads it any more.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, "lineage")
     df.write.mode("overwrite").parquet(path)
+    if written is not None:
+        written.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_written(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables this run wrote with :func:`cut_lineage` and no longer reads."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(conf).delete(hadoop_path, True)

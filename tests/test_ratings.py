@@ -124,3 +124,26 @@ def test_elo_per_tournament_equals_separate_replays(spark, sf001):
     # Teams whose only series in a tournament were undecided keep the start.
     for key in set(got) - expected_keys:
         assert (got[key].rating, got[key].matches, got[key].peak_rating) == (1000.0, 0, 1000.0)
+
+
+def test_elo_long_chain_removes_superseded_tables(spark):
+    import datetime as dt
+    import os
+    t0 = dt.datetime(2026, 2, 1)
+    # Made-up chain: twenty series between the same two teams, one per day,
+    # so every round applies exactly one series.
+    rows = [(i, "P", "Q", ("P" if i % 3 else "Q") + " won", t0 + dt.timedelta(days=i)) for i in range(20)]
+    series = spark.createDataFrame(rows, "match_id long, team_a string, team_b string, "
+                                         "match_result string, played_at timestamp")
+    lineage = os.path.join(spark.conf.get("spark.checkpoint.dir"), "lineage")
+    before = set(os.listdir(lineage)) if os.path.isdir(lineage) else set()
+    got = {r.team: r for r in ratings.team_elo_ratings(series).collect()}
+    rating, played, peak = replay_elo([(when, i, a, b, 1.0 if res.startswith("P") else 0.0)
+                                       for i, a, b, res, when in rows])
+    for team in ("P", "Q"):
+        assert abs(got[team].rating - rating[team]) < 1e-9
+        assert got[team].matches == played[team] == 20
+        assert abs(got[team].peak_rating - peak[team]) < 1e-9
+    left = set(os.listdir(lineage)) - before
+    # The last rewrite's two tables and the update tables written after it.
+    assert len(left) <= 2 + ratings.LINEAGE_ROUNDS + 1
