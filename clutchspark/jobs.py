@@ -272,6 +272,13 @@ def trade_kills(spark: SparkSession, base_dir: str) -> DataFrame:
         "eliminated", "eliminated_team"))
 
 
+def clutch_situations_from_kills(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per player, team and opponents alive: last-player situations and those won by elimination."""
+    return kills.clutch_situations_from_kills(
+        _kills(spark, base_dir, "game_id", "round_number", "kill_time", "eliminated", "eliminated_team"),
+        _t(spark, base_dir, "overview"))
+
+
 def kill_type_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return kills.kill_type_audit(_t(spark, base_dir, "rounds_kills"))
 

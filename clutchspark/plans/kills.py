@@ -8,7 +8,7 @@ an aggregation that combines inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clutchspark.functions.numeric import fraction, int_div
@@ -218,6 +218,106 @@ FROM e GROUP BY player, team
 """
 
 
+def clutch_situations_from_kills(kills: DataFrame, rosters: DataFrame, team_size: int = 5) -> DataFrame:
+    """Per player, team and opponents alive: 1vX situations entered and won by elimination.
+
+    A team is down to one player at the death of its next-to-last player
+    (the ``team_size - 1``-th distinct player to die in the round, deaths in
+    (kill_time, kill_id) order). The clutch player is the one member of the
+    team's roster for that map (``rosters``: game_id, team, player) not yet
+    dead; rounds where the roster leaves more or fewer than one are skipped.
+    ``opponents_alive`` is ``team_size`` minus the other team's players dead
+    by then; situations with none alive are skipped. A situation is won by
+    elimination when every opponent dies in the round and the clutch player,
+    if they die, dies after the last of them. Rounds won on the spike are not
+    visible in the kill feed, so they count as situations only.
+
+    Deaths are first reduced to one row per player and round; every later
+    step works on those few rows per round (at most the two rosters).
+    """
+    died = F.struct("kill_time", "kill_id")
+    dead = (kills.groupBy("game_id", "round_number", F.col("eliminated_team").alias("team"),
+                          F.col("eliminated").alias("player"))
+            .agg(F.min(died).alias("died")))
+    order = Window.partitionBy("game_id", "round_number", "team").orderBy("died")
+    dead = dead.withColumn("n", F.row_number().over(order))
+    moments = dead.where(F.col("n") == team_size - 1).select(
+        "game_id", "round_number", "team", F.col("died").alias("moment"))
+
+    others = dead.select("game_id", "round_number", F.col("team").alias("other_team"),
+                         F.col("died").alias("other_died"))
+    opponents = (moments.join(others, ["game_id", "round_number"])
+                 .where(F.col("other_team") != F.col("team"))
+                 .groupBy("game_id", "round_number", "team")
+                 .agg(F.count_if(F.col("other_died") <= F.col("moment")).alias("dead_by_then"),
+                      F.count(F.lit(1)).alias("dead_in_round"),
+                      F.max("other_died").alias("last_opponent_death")))
+
+    roster = rosters.select("game_id", "team", "player").distinct()
+    fallen = dead.where(F.col("n") <= team_size - 1).select("game_id", "round_number", "team", "player")
+    alone = (moments.join(roster, ["game_id", "team"])
+             .join(fallen, ["game_id", "round_number", "team", "player"], "left_anti")
+             .groupBy("game_id", "round_number", "team")
+             .agg(F.count(F.lit(1)).alias("left"), F.min("player").alias("player"))
+             .where(F.col("left") == 1))
+
+    own_death = dead.select("game_id", "round_number", "team", "player", F.col("died").alias("own_death"))
+    situations = (alone.join(opponents, ["game_id", "round_number", "team"], "left")
+                  .join(own_death, ["game_id", "round_number", "team", "player"], "left")
+                  .select("player", "team",
+                          (F.lit(team_size) - F.coalesce("dead_by_then", F.lit(0))).cast("long")
+                          .alias("opponents_alive"),
+                          (F.coalesce(F.col("dead_in_round"), F.lit(0)) >= team_size)
+                          .alias("all_opponents_dead"),
+                          "last_opponent_death", "own_death")
+                  .where(F.col("opponents_alive") >= 1))
+    won = F.col("all_opponents_dead") & (F.col("own_death").isNull()
+                                         | (F.col("own_death") > F.col("last_opponent_death")))
+    return (situations.groupBy("player", "team", "opponents_alive")
+            .agg(F.count(F.lit(1)).alias("situations"), F.count_if(won).alias("won_by_elimination")))
+
+
+CLUTCH_SITUATIONS_FROM_KILLS_SQL = f"""
+WITH k AS ({_COLLAPSED_KILLS_SQL}),
+d AS (
+  SELECT game_id, round_number, team, player, kill_time, kill_id,
+         row_number() OVER (PARTITION BY game_id, round_number, team ORDER BY kill_time, kill_id) AS n
+  FROM (
+    SELECT game_id, round_number, eliminated_team AS team, eliminated AS player, kill_time, kill_id,
+           row_number() OVER (PARTITION BY game_id, round_number, eliminated_team, eliminated
+                              ORDER BY kill_time, kill_id) AS r
+    FROM k) WHERE r = 1),
+m AS (SELECT * FROM d WHERE n = 4),
+opp AS (
+  SELECT m.game_id, m.round_number, m.team,
+         count(*) FILTER (WHERE x.kill_time < m.kill_time
+                          OR (x.kill_time = m.kill_time AND x.kill_id <= m.kill_id)) AS dead_by_then,
+         count(*) AS dead_in_round,
+         max({{'t': x.kill_time, 'i': x.kill_id}}) AS last_death
+  FROM m JOIN d x ON x.game_id = m.game_id AND x.round_number = m.round_number AND x.team <> m.team
+  GROUP BY m.game_id, m.round_number, m.team),
+ro AS (SELECT DISTINCT game_id, team, player FROM overview),
+alone AS (
+  SELECT m.game_id, m.round_number, m.team, min(ro.player) AS player
+  FROM m JOIN ro ON ro.game_id = m.game_id AND ro.team = m.team
+  WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.game_id = m.game_id AND d.round_number = m.round_number
+                    AND d.team = m.team AND d.player = ro.player AND d.n <= 4)
+  GROUP BY m.game_id, m.round_number, m.team HAVING count(*) = 1),
+s AS (
+  SELECT a.player, a.team, 5 - coalesce(o.dead_by_then, 0) AS opponents_alive,
+         coalesce(o.dead_in_round, 0) >= 5
+           AND (own.kill_id IS NULL
+                OR {{'t': own.kill_time, 'i': own.kill_id}} > o.last_death) AS won
+  FROM alone a
+  LEFT JOIN opp o ON o.game_id = a.game_id AND o.round_number = a.round_number AND o.team = a.team
+  LEFT JOIN d own ON own.game_id = a.game_id AND own.round_number = a.round_number
+                 AND own.team = a.team AND own.player = a.player)
+SELECT player, team, CAST(opponents_alive AS BIGINT) AS opponents_alive, count(*) AS situations,
+       count(*) FILTER (WHERE won) AS won_by_elimination
+FROM s WHERE opponents_alive >= 1 GROUP BY player, team, opponents_alive
+"""
+
+
 def kill_type_audit(rounds_kills: DataFrame) -> DataFrame:
     """Each raw kill label with its normalised form, row count and whether it is clean."""
     normal = normalised_label("raw_kill_type")

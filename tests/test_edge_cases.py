@@ -223,3 +223,36 @@ def test_trade_kills_pairs_deaths_with_the_killers_death(spark):
     assert got[("E1", "Red")] == (2, 1, 0, 1)
     assert got[("E2", "Red")] == (2, 1, 1, 0)
     assert got[("E3", "Red")] == (0, 1, 0, 0)
+
+
+def test_clutch_situations_from_kills(spark):
+    t0 = dt.datetime(2026, 5, 2, 12)
+    s = dt.timedelta(seconds=1)
+    red = [f"R{i}" for i in range(1, 6)]
+    blue = [f"B{i}" for i in range(1, 6)]
+    # Made-up game 1, round 1: Red falls to R5 alone against four (1v4);
+    # R5 then kills all four, which leaves B5 alone against R5 (1v1) first.
+    r1 = [("B1", "Blue", "R1", "Red"), ("B1", "Blue", "R2", "Red"), ("R5", "Red", "B2", "Blue"),
+          ("B3", "Blue", "R3", "Red"), ("B1", "Blue", "R4", "Red"), ("R5", "Red", "B1", "Blue"),
+          ("R5", "Red", "B3", "Blue"), ("R5", "Red", "B4", "Blue"), ("R5", "Red", "B5", "Blue")]
+    # Round 2: four Red players die and nothing else is recorded (a 1v5).
+    r2 = [("B1", "Blue", p, "Red") for p in red[:4]]
+    # Round 3: R1's death is recorded twice under two ids; three distinct deaths only.
+    r3 = [("B1", "Blue", "R1", "Red"), ("B2", "Blue", "R1", "Red"), ("B1", "Blue", "R2", "Red"),
+          ("B1", "Blue", "R3", "Red")]
+    # Game 2 has a six-player Red roster, so four deaths leave two players.
+    g2 = [("B1", "Blue", p, "Red") for p in red[:4]]
+    rows, k = [], 0
+    for game, rnd, events in ((1, 1, r1), (1, 2, r2), (1, 3, r3), (2, 1, g2)):
+        for i, (killer, kteam, victim, vteam) in enumerate(events):
+            k += 1
+            rows.append((k, game, rnd, t0 + (100 * rnd + i) * s, killer, kteam, victim, vteam))
+    feed = spark.createDataFrame(rows, "kill_id long, game_id long, round_number int, kill_time timestamp, "
+                                       "eliminator string, eliminator_team string, eliminated string, "
+                                       "eliminated_team string")
+    roster_rows = ([(1, "Red", p) for p in red] + [(1, "Blue", p) for p in blue]
+                   + [(2, "Red", p) for p in red + ["R6"]] + [(2, "Blue", p) for p in blue])
+    roster = spark.createDataFrame(roster_rows, "game_id long, team string, player string")
+    got = {(r.player, r.team, r.opponents_alive): (r.situations, r.won_by_elimination)
+           for r in kills.clutch_situations_from_kills(feed, roster).collect()}
+    assert got == {("R5", "Red", 4): (1, 1), ("B5", "Blue", 1): (1, 0), ("R5", "Red", 5): (1, 0)}

@@ -62,6 +62,7 @@ CASES = {
     jobs.multikill_rounds_from_kills: kills.MULTIKILL_ROUNDS_FROM_KILLS_SQL,
     jobs.player_duels: kills.PLAYER_DUELS_SQL,
     jobs.trade_kills: kills.TRADE_KILLS_SQL,
+    jobs.clutch_situations_from_kills: kills.CLUTCH_SITUATIONS_FROM_KILLS_SQL,
     jobs.kill_type_audit: kills.KILL_TYPE_AUDIT_SQL,
     jobs.kill_type_label_check: kills.KILL_TYPE_LABEL_CHECK_SQL,
     jobs.late_kill_audit: kills.LATE_KILL_AUDIT_SQL,
