@@ -351,8 +351,12 @@ def kill_type_label_check(kills: DataFrame) -> DataFrame:
                  .agg(F.max(label_number).alias("labelled"),
                       F.count(F.lit(1)).alias("counted"),
                       F.count("kill_type").alias("with_label"),
-                      F.count_distinct("kill_type").alias("labels")))
-    mixed = (F.col("labels") > 1) | (F.col("with_label") < F.col("counted"))
+                      F.min("kill_type").alias("lowest_label"),
+                      F.max("kill_type").alias("highest_label")))
+    # Two different labels exist exactly when the smallest and largest differ;
+    # unlike a distinct count this needs no second aggregation.
+    mixed = (F.coalesce(F.col("lowest_label") != F.col("highest_label"), F.lit(False))
+             | (F.col("with_label") < F.col("counted")))
     return (per_round.where(F.col("labelled").isNotNull()
                             & ((F.col("labelled") != F.col("counted")) | mixed))
             .select(*ROUND_KEYS, "player", "team", "labelled", "counted"))

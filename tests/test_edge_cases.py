@@ -256,3 +256,22 @@ def test_clutch_situations_from_kills(spark):
     got = {(r.player, r.team, r.opponents_alive): (r.situations, r.won_by_elimination)
            for r in kills.clutch_situations_from_kills(feed, roster).collect()}
     assert got == {("R5", "Red", 4): (1, 1), ("B5", "Blue", 1): (1, 0), ("R5", "Red", 5): (1, 0)}
+
+
+def test_label_check_flags_mixed_and_miscounted_labels(spark):
+    t0 = dt.datetime(2026, 5, 3, 12)
+    # Made-up rounds for one killer: (round, labels of their kills in it).
+    rounds = {1: ["2k", "3k", "3k"],   # two different labels: listed
+              2: ["3k", None, "3k"],   # an unlabelled kill beside labelled ones: listed
+              3: ["2k", "2k"],         # label agrees with two kills: not listed
+              4: ["3k", "3k"],         # label says three, two kills made: listed
+              5: [None, None]}         # no multi-kill label: not listed
+    rows, k = [], 0
+    for rnd, labels in rounds.items():
+        for label in labels:
+            k += 1
+            rows.append((k, 1, rnd, "P", "Red", label, t0 + dt.timedelta(seconds=k)))
+    feed = spark.createDataFrame(rows, "kill_id long, game_id long, round_number int, eliminator string, "
+                                       "eliminator_team string, kill_type string, kill_time timestamp")
+    got = {r.round_number: (r.labelled, r.counted) for r in kills.kill_type_label_check(feed).collect()}
+    assert got == {1: (3, 3), 2: (3, 3), 4: (3, 2)}
