@@ -184,8 +184,14 @@ def trade_kills(kills: DataFrame, window_seconds: int = 5) -> DataFrame:
                  enumerate(["kills", "deaths", "trade_kills", "traded_deaths"])]
         return df.select(F.col(player).alias("player"), F.col(team).alias("team"), *flags)
 
-    rows = (tagged(kills, "eliminator", "eliminator_team", 0)
-            .unionByName(tagged(kills, "eliminated", "eliminated_team", 1))
+    # Each kill counts once for its killer and once for its victim, in one pass.
+    roles = kills.select(F.inline(F.array(
+        F.struct(F.col("eliminator").alias("player"), F.col("eliminator_team").alias("team"),
+                 F.lit(1).alias("kills"), F.lit(0).alias("deaths")),
+        F.struct(F.col("eliminated").alias("player"), F.col("eliminated_team").alias("team"),
+                 F.lit(0).alias("kills"), F.lit(1).alias("deaths")))))
+    rows = (roles.select("player", "team", "kills", "deaths",
+                         F.lit(0).alias("trade_kills"), F.lit(0).alias("traded_deaths"))
             .unionByName(tagged(pairs.select("t_id", "t_player", "t_team").distinct(), "t_player", "t_team", 2))
             .unionByName(tagged(pairs.select("d_id", "d_player", "d_team").distinct(), "d_player", "d_team", 3)))
     totals = rows.groupBy("player", "team").agg(
