@@ -37,7 +37,7 @@ def decided_series(series: DataFrame) -> DataFrame:
 
 
 def team_strength_rank(series: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-                       max_iterations: int = 2000, block: int = 10) -> DataFrame:
+                       block: int = 10) -> DataFrame:
     """PageRank score and rank of every team in a decided series.
 
     Teams without an out-edge (never lost) spread their score evenly over all
@@ -48,6 +48,8 @@ def team_strength_rank(series: DataFrame, damping: float = 0.85, tolerance: floa
     moves by more than ``tolerance`` in a step; scores sum to 1. Rank 1 is the
     highest score, ties broken by team name.
     """
+    if not 0.0 <= damping < 1.0 or tolerance <= 0.0:
+        raise ValueError("damping must be in [0, 1) and tolerance above 0")
     games = decided_series(series)
     edges = games.groupBy(F.col("loser").alias("src"), F.col("winner").alias("dst")) \
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
@@ -71,7 +73,10 @@ def team_strength_rank(series: DataFrame, damping: float = 0.85, tolerance: floa
         return (base.join(side(flow), "team", "left")
                 .select(*cols, (F.lit(1.0) + damping * F.coalesce("flow", F.lit(0.0))).alias("y")))
 
-    for _ in range(0, max_iterations, block):
+    # With damping below 1 each step shrinks the error by that factor, so the
+    # loop always reaches a positive tolerance; it has no step cap that could
+    # stop it short of convergence.
+    while True:
         for _ in range(block - 1):
             ranks = step(ranks, keep_old=False)
         # The last step of a block keeps the previous values to measure the change.
