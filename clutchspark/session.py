@@ -13,7 +13,6 @@ a fresh temporary folder, so a cluster never writes to a machine-local path.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -87,8 +86,8 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder under the work root that no earlier run has used."""
     path = f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 
