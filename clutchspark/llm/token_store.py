@@ -117,7 +117,7 @@ class WordEncoder:
         """Ids of all texts end to end, each followed by ``end_id``, and the number per text."""
         words, first = split_words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.place) > CACHED_WORDS:
             self.forget()
         if new := [w for w in distinct if w not in self.place]:
@@ -160,16 +160,19 @@ def compress(ids: np.ndarray, counts: np.ndarray) -> bytes:
         if len(frequent) > RULES_PER_ROUND:
             frequent = frequent[np.argsort(-seen[frequent], kind="stable")[:RULES_PER_ROUND]]
         chosen = np.sort(ordered[edges[frequent]])
-        # Which pairs are chosen: a small table of hashes first, then the exact search.
-        table = np.zeros(1 << 18, bool)
-        table[_slot(chosen)] = True
-        at = np.flatnonzero(table[_slot(pairs)])
-        rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
+        # A table from hashes to rules finds the chosen pairs; a rule whose place
+        # another one took is left for the next round.
+        table = np.full(1 << 18, -1, np.int32)
+        table[_slot(chosen)] = np.arange(len(chosen))
+        rule = table[_slot(pairs)]
+        at = np.flatnonzero(rule >= 0)
+        rule = rule[at]
         hit = chosen[rule] == pairs[at]
         at, rule = at[hit], rule[hit]
         # Of overlapping pairs, every second one from the left is replaced.
-        run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, np.arange(len(at)), 0))
-        take = (np.arange(len(at)) - run_start) % 2 == 0
+        opens = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+        lengths = np.diff(np.append(opens, len(at)))
+        take = ragged(np.zeros(len(opens), np.int64), lengths) & 1 == 0
         at, rule = at[take], rule[take]
         symbols[at] = next_symbol + rule
         ends_document[at] = ends_document[at + 1]
