@@ -21,7 +21,7 @@ MIN_SCORE = 0.5
 #: Characters before a span in which context words count.
 CONTEXT_CHARS = 30
 
-_PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 
 
 def _digits(match: Column) -> Column:
