@@ -4,13 +4,17 @@ Every text is a set of word n-grams, embedded as a vector of minimum hashes.
 A run starts with all texts in one bucket and splits buckets again and again on
 a few coordinates sampled from the path so far: texts that agree there share
 the next bucket, so similar texts stay together and others part. Buckets that
-have become small are compared pair by pair on a sketch; runs are repeated
-until the target recall; pairs that look similar are checked on whole sets.
+have become small are compared by brute force on a sketch; runs are repeated
+until the target recall. Texts that look similar in some bucket form a group,
+and within each group every two whole sets are compared.
 
 The first splits are made where the text is read, without a shuffle. Buckets
 that stay large are split further. What cannot be split (large groups of near
 copies) is compared exhaustively in blocks spread over tasks. Texts with equal
-sets are one text throughout, so copies never meet each other.
+sets are one text throughout, so copies never meet each other. Comparisons
+give each text its number of links and a tree that joins it to its similar
+texts; the pairs themselves, which grow with the square of a group, never leave
+a task.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ COORDINATES = 64
 FIRST_SPLITS, MOST_SPLITS = 2, 4
 #: Largest bucket that one task compares pair by pair.
 BUCKET_ROWS = 1000
+#: Most texts of a group whose whole sets one task compares at once.
+GROUP_ROWS = 512
 #: Standard deviations of the sketch estimate allowed below the threshold.
 SKETCH_SLACK = 3.5
 
@@ -161,68 +167,140 @@ def _split_again(buckets: DataFrame, threshold: float) -> DataFrame:
     return buckets.mapInArrow(split, "path long, set_key binary, sketch binary")
 
 
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows in tables that never cut a ``path`` in two."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        if not len(table):
+            continue
+        paths = table["path"].to_numpy()
+        whole = int(np.searchsorted(paths, paths[-1]))
+        held = table.slice(whole)  # the last bucket may go on
+        if whole:
+            yield table.slice(0, whole).combine_chunks()
+    if held is not None and len(held):
+        yield held.combine_chunks()
+
+
+def _least_reachable(near: np.ndarray) -> np.ndarray:
+    """For each row of some symmetric matrices, the first row that a chain of links leads to."""
+    count, n, _ = near.shape
+    near = near | np.eye(n, dtype=bool)
+    reach = np.broadcast_to(np.arange(n, dtype=np.int32), (count, n))
+    while True:
+        further = np.where(near, reach[:, None, :], n).min(axis=2)
+        if (further == reach).all():
+            return reach
+        reach = further
+
+
+def _sides_meet(side: np.ndarray) -> np.ndarray:
+    """Whether two rows are to be compared: within one block all, between two only across."""
+    single = (side == side[:, :1]).all(axis=1)
+    return single[:, None, None] | (side[:, :, None] != side[:, None, :])
+
+
 def _similar_in_buckets(rows: DataFrame, least: float) -> DataFrame:
-    """Pairs (a < b) within a bucket whose sketches agree on ``least`` of the coordinates.
+    """Edges (a, b) that join texts of a bucket whose sketches agree on ``least`` of the coordinates.
 
-    ``rows``: path, part (which side of a block; pairs within a side are left
-    out if the other side is there), set_key, sketch; at most a few thousand rows a path.
+    ``rows``: path, part (the block a row comes from), set_key and sketch. A
+    bucket gives fewer edges than it has rows.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables(
-                [held, pa.Table.from_batches([batch])])
-            paths = table["path"].to_numpy()
-            whole = int(np.searchsorted(paths, paths[-1])) if len(paths) else 0
-            held = table.slice(whole).combine_chunks()  # the last bucket may go on
-            yield pairs(table.slice(0, whole))
-        if held is not None:
-            yield pairs(held)
-
-    def pairs(table: pa.Table) -> pa.RecordBatch:
-        paths, left, right = table["path"].to_numpy(), [], []
-        first = np.flatnonzero(np.concatenate([[True], paths[1:] != paths[:-1]])) if len(paths) else np.zeros(0, int)
-        size = np.diff(np.append(first, len(paths)))
-        many = size > 1
-        if many.any():
-            sketches = _matrix(table["sketch"], "u1", COORDINATES)
-            part = table["part"].to_numpy()
-            for n in np.unique(size[many]):  # buckets of equal size are compared together
+        for table in _whole_buckets(batches):
+            paths, of, to = table["path"].to_numpy(), [], []
+            first = np.flatnonzero(np.concatenate([[True], paths[1:] != paths[:-1]]))
+            size = np.diff(np.append(first, len(paths)))
+            if size.max() < 2:
+                continue
+            sketches, part = _matrix(table["sketch"], "u1", COORDINATES), table["part"].to_numpy()
+            for n in np.unique(size[size > 1]):  # buckets of equal size are compared together
                 starts = first[size == n]
                 step = max(1, int(2_000_000 // (n * n)))
                 for k in range(0, len(starts), step):
                     at = starts[k:k + step, None] + np.arange(n)
-                    own, side = sketches[at], part[at]
+                    own = sketches[at]
                     agree = np.zeros((len(at), n, n), np.uint8)
                     for c in range(COORDINATES):
                         agree += own[:, :, None, c] == own[:, None, :, c]
-                    across = (side[:, :, None] != side[:, None, :]) | (side[:, :1, None] == side[:, -1:, None])
-                    i, a, b = np.nonzero((agree >= least * COORDINATES) & across & np.triu(np.ones((n, n), bool), 1))
-                    left.append(at[i, a])
-                    right.append(at[i, b])
-        keys = table["set_key"].combine_chunks()
-        side = lambda found: keys.take(pa.array(np.concatenate(found) if found else np.zeros(0, int)))
-        a, b = side(left), side(right)
-        if isinstance(a, pa.ChunkedArray):
-            a, b = a.combine_chunks(), b.combine_chunks()
-        return pa.RecordBatch.from_arrays([a, b], names=["a", "b"])
-
-    found = (rows.repartition("path").sortWithinPartitions("path", "part")
-             .mapInArrow(compare, "a binary, b binary"))
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b")
-
-
-def _in_blocks(large: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Deal each large bucket into blocks and put every two blocks together in a bucket of their own."""
-    dealt = (large.join(sizes, "path")
-             .withColumn("blocks", F.ceil(F.col("n") * 2 / BUCKET_ROWS).cast("int"))
-             .withColumn("block", F.expr("cast(pmod(xxhash64(set_key), blocks) as int)"))
+                    root = _least_reachable((agree >= least * COORDINATES) & _sides_meet(part[at]))
+                    i, a = np.nonzero(root != np.arange(n))
+                    of.append(at[i, a])
+                    to.append(at[i, root[i, a]])
+            keys = table["set_key"].combine_chunks()
+            keys = keys.chunk(0) if isinstance(keys, pa.ChunkedArray) else keys
+            yield pa.RecordBatch.from_arrays(
+                [keys.take(pa.array(np.concatenate(of))), keys.take(pa.array(np.concatenate(to)))], names=["a", "b"])
+
+    return (rows.repartition("path").sortWithinPartitions("path", "part")
+            .mapInArrow(compare, "a binary, b binary").where("a <> b"))
+
+
+def _common_items(items: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """How many items every two texts share. Items of one text only cost nothing."""
+    order = np.argsort(items, kind="stable")
+    items, text = items[order], text[order]
+    opens = np.flatnonzero(np.concatenate([[True], items[1:] != items[:-1]]))
+    size = np.diff(np.append(opens, len(items)))
+    column = np.repeat(np.cumsum(size > 1) - 1, size)
+    shared = np.repeat(size > 1, size)
+    column, text = column[shared], text[shared]
+    common = np.zeros((texts, texts), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        low, high = np.searchsorted(column, (start, start + 4096))
+        held = np.zeros((texts, 4096), np.float32)
+        held[text[low:high], column[low:high] - start] = 1
+        common += held @ held.T
+    return common
+
+
+def _exact_links(rows: DataFrame, threshold: float) -> DataFrame:
+    """Each text's links within a block: set_key, root (a text it is joined to) and n_linked.
+
+    ``rows``: path, part, set_key, n_copies and items.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_buckets(batches):
+            paths = table["path"].to_numpy()
+            columns = {name: table[name].combine_chunks() for name in ("set_key", "items")}
+            keys, lists = (c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in columns.values())
+            ends = lists.offsets.to_numpy().astype(np.int64)
+            values, part, copies = lists.values.to_numpy(), table["part"].to_numpy(), table["n_copies"].to_numpy()
+            first = np.flatnonzero(np.concatenate([[True], paths[1:] != paths[:-1], [True]]))
+            of, to, linked = [], [], []
+            for start, stop in zip(first[:-1].tolist(), first[1:].tolist()):
+                n, sizes = stop - start, np.diff(ends[start:stop + 1])
+                common = _common_items(values[ends[start]:ends[stop]], np.repeat(np.arange(n), sizes), n)
+                near = common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-3
+                near &= _sides_meet(part[None, start:stop])[0] & ~np.eye(n, dtype=bool)
+                some = np.flatnonzero(near.any(axis=1))
+                of.append(start + some)
+                to.append(start + _least_reachable(near[None])[0][some])
+                linked.append((near @ copies[start:stop])[some])
+            take = lambda found: keys.take(pa.array(np.concatenate(found)))
+            yield pa.RecordBatch.from_arrays([take(of), take(to), pa.array(np.concatenate(linked).astype(np.int64))],
+                                             names=["set_key", "root", "n_linked"])
+
+    return (rows.repartition("path").sortWithinPartitions("path", "part")
+            .mapInArrow(compare, "set_key binary, root binary, n_linked long"))
+
+
+def _in_blocks(large: DataFrame, rows_together: int) -> DataFrame:
+    """Deal each bucket of ``n`` rows into blocks and put every two blocks together.
+
+    A bucket of at most ``rows_together`` rows stays whole.
+    """
+    dealt = (large.withColumn("blocks", F.when(F.col("n") <= rows_together, 1)
+                              .otherwise(F.ceil(F.col("n") * 2 / rows_together)).cast("int"))
+             .withColumn("part", F.expr("cast(pmod(xxhash64(set_key), blocks) as int)"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    return dealt.select(F.xxhash64("path", low, high).alias("path"), F.col("block").alias("part"), "set_key", "sketch")
+    return (dealt.withColumn("path", F.xxhash64("path", F.least("part", "other"), F.greatest("part", "other")))
+            .drop("n", "blocks", "other"))
 
 
 def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Edges (a, b) that join all texts which may be similar."""
     least = threshold - SKETCH_SLACK * math.sqrt(threshold * (1 - threshold) / COORDINATES)
     buckets = cut_lineage(_first_buckets(sets, runs_for(recall), threshold))
     found = []
@@ -235,7 +313,7 @@ def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
             break
         rest = buckets.join(large.select("path"), "path", "left_semi")
         if splits == MOST_SPLITS:
-            found.append(cut_lineage(_similar_in_buckets(_in_blocks(rest, large), least).distinct()))
+            found.append(cut_lineage(_similar_in_buckets(_in_blocks(rest.join(large, "path"), BUCKET_ROWS), least).distinct()))
         else:
             buckets = cut_lineage(_split_again(rest, threshold))
     pairs = found[0]
@@ -258,30 +336,6 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, ngram: int) -> DataFrame:
             .mapInArrow(read, "set_key binary, items array<long>"))
 
 
-def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, ngram: int = NGRAM,
-                  recall: float = TARGET_RECALL) -> tuple[DataFrame, DataFrame]:
-    """Membership (doc_id, set_key) and all links (a, b, similarity) between different sets.
-
-    Links join texts whose sets of ``ngram``-word runs have a Jaccard
-    similarity of at least ``threshold``.
-    """
-    signed = cut_lineage(_signatures(docs, ngram))
-    sets = (signed.where("set_key is not null").groupBy("set_key")
-            .agg(F.min(F.struct("doc_id", "hashes")).alias("first")).select("set_key", "first.*"))
-    pairs = _candidates(sets.select("set_key", "hashes"), threshold, recall)
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    first = signed.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    items = cut_lineage(_whole_sets(docs, first.join(involved, "set_key", "left_semi"), ngram))
-    left = items.select(F.col("set_key").alias("a"), F.col("items").alias("left_items"))
-    right = items.select(F.col("set_key").alias("b"), F.col("items").alias("right_items"))
-    common = F.size(F.array_intersect("left_items", "right_items"))
-    links = (pairs.join(left, "a").join(right, "b")
-             .select("a", "b", common.alias("n"), (F.size("left_items") + F.size("right_items")).alias("total"))
-             .select("a", "b", (F.col("n") / (F.col("total") - F.col("n"))).alias("similarity"))
-             .where(F.col("similarity") >= threshold).dropDuplicates(["a", "b"]))
-    return signed.select("doc_id", "set_key"), cut_lineage(links)
-
-
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, ngram: int = NGRAM,
                            recall: float = TARGET_RECALL) -> DataFrame:
     """The class of near duplicates of every row of ``docs`` (doc_id, text).
@@ -293,18 +347,29 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, ngram:
     its class. Repeated rows are copies. Other columns are ignored, and an
     empty table gives an empty result.
     """
-    members, links = similar_texts(docs, threshold, ngram, recall)
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    groups = members.where("set_key is not null").groupBy("set_key").agg(
-        F.count(F.lit(1)).alias("n_copies"), F.min("doc_id").alias("first_id"))
-    linked = (both.join(groups.select(F.col("set_key").alias("b"), "n_copies"), "b")
-              .groupBy(F.col("a").alias("set_key")).agg(F.sum("n_copies").alias("n_linked")))
-    roots = connected_components(links.select("a", "b")).withColumnsRenamed({"node": "set_key"})
-    described = groups.join(linked, "set_key", "left").join(roots, "set_key", "left")
-    described = described.withColumn("root", F.coalesce("root", "set_key"))
-    smallest = described.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    described = described.join(smallest, "root").select("set_key", "class_id", "n_copies", "n_linked")
-    return members.join(described, "set_key", "left").select(
+    signed = cut_lineage(_signatures(docs, ngram))
+    known = signed.where("set_key is not null")
+    sets = known.groupBy("set_key").agg(F.min(F.struct("doc_id", "hashes")).alias("first"),
+                                        F.count(F.lit(1)).alias("n_copies"))
+    sets = cut_lineage(sets.select("set_key", "n_copies", "first.*"))
+    groups = connected_components(_candidates(sets.select("set_key", "hashes"), threshold, recall))
+    groups = cut_lineage(groups.select(F.col("node").alias("set_key"), F.xxhash64("root").alias("path")))
+    sizes = groups.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
+
+    # Whole sets of the texts in groups, read again from their first document.
+    wanted = sets.select("set_key", "n_copies", "doc_id").join(groups, "set_key")
+    items = _whole_sets(docs, wanted.select("doc_id"), ngram).dropDuplicates(["set_key"])
+    rows = wanted.drop("doc_id").join(sizes, "path").join(items, "set_key")
+    links = cut_lineage(_exact_links(_in_blocks(rows, GROUP_ROWS), threshold))
+
+    linked = links.groupBy("set_key").agg(F.sum("n_linked").alias("n_linked"))
+    roots = connected_components(links.select(F.col("set_key").alias("a"), F.col("root").alias("b")))
+    roots = roots.select(F.col("node").alias("set_key"), "root")
+    joined = cut_lineage(sets.select("set_key", "n_copies", "doc_id").join(linked, "set_key", "left")
+                         .join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key")))
+    smallest = joined.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    described = joined.drop("doc_id").join(smallest, "root").drop("root")
+    return signed.select("doc_id", "set_key").join(described, "set_key", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         (F.coalesce("n_linked", F.lit(0)) + F.coalesce("n_copies", F.lit(1)) - 1).alias("n_links"),
         F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
