@@ -31,7 +31,7 @@ for _c in range(128):
     _FOLD[_c] = ord(chr(_c).lower()) if chr(_c).isalpha() else 32
 
 
-def _groups(sizes: np.ndarray, most_bytes: int = 4 << 20, most_rows: int = 1024) -> Iterator[tuple[int, int]]:
+def _groups(sizes: np.ndarray, most_bytes: int = 1 << 20, most_rows: int = 256) -> Iterator[tuple[int, int]]:
     ends, start = np.cumsum(sizes), 0
     while start < len(sizes):
         done = ends[start - 1] if start else 0
@@ -101,6 +101,14 @@ class LanguageModel:
         return near / near.sum(axis=1, keepdims=True)
 
 
+def _ridge(rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Ridge regression, solved over rows or columns, whichever are fewer; both give the same weights."""
+    by_row = len(rows) < rows.shape[1]
+    squares = rows @ rows.T if by_row else rows.T @ rows
+    squares[np.diag_indices(len(squares))] += np.float32(RIDGE)
+    return rows.T @ np.linalg.solve(squares, wanted) if by_row else np.linalg.solve(squares, rows.T @ wanted)
+
+
 def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on at most ``per_language`` rows of each lang in ``labelled`` (doc_id, text, lang).
 
@@ -120,19 +128,17 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
         return LanguageModel((), np.zeros((0, 1)), np.zeros((DIMENSIONS, 1), np.float32), np.zeros(1), np.ones(1))
     features = np.concatenate(list(ngram_features(rows["text"].combine_chunks())))
     codes = codewords(len(languages))
-    wanted = codes[[languages.index(name) for name in labels]].astype(np.float64)
+    of = np.array([languages.index(name) for name in labels])
+    wanted = codes[of].astype(np.float32)
     # Each language counts alike, however many rows it has.
-    share = np.array([1 / labels.count(name) for name in languages])[[languages.index(x) for x in labels]]
-    share *= len(labels) / len(languages)
-    x = features.astype(np.float64)
-    mean = share @ x / share.sum()
-    centre = (share @ wanted) / share.sum()
-    left = (x - mean) * np.sqrt(share)[:, None]
-    weights = np.linalg.solve(left.T @ left + RIDGE * np.eye(DIMENSIONS), left.T @ ((wanted - centre) * np.sqrt(share)[:, None]))
+    share = (len(labels) / len(languages) / np.bincount(of))[of].astype(np.float32)
+    mean, centre = share @ features / share.sum(), share @ wanted / share.sum()
+    left = (features - mean) * np.sqrt(share)[:, None]
+    weights = _ridge(left, (wanted - centre) * np.sqrt(share)[:, None])
     bias = centre - mean @ weights
-    correct = share @ ((x @ weights + bias) * wanted > 0) / share.sum()
+    correct = share @ ((features @ weights + bias) * wanted > 0) / share.sum()
     trust = np.maximum(correct - 0.5, 0.01)
-    return LanguageModel(languages, codes, weights.astype(np.float32), bias, trust / trust.sum())
+    return LanguageModel(languages, codes, weights, bias, trust / trust.sum())
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:

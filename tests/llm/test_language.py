@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from clutchspark.llm.language import codewords, fit_languages, language_of
+from clutchspark.llm.language import RIDGE, _ridge, codewords, fit_languages, language_of
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -38,3 +39,11 @@ def test_codewords_tell_languages_apart():
     for n in (2, 4, 9, 40):
         codes = codewords(n)
         assert len({tuple(row) for row in codes.tolist()}) == n
+
+
+def test_ridge_over_rows_or_columns():
+    draw = np.random.default_rng(1)
+    for shape in ((30, 80), (80, 30)):
+        rows, wanted = draw.random(shape, np.float32), draw.random((shape[0], 3), np.float32)
+        expected = np.linalg.inv(rows.T @ rows + RIDGE * np.eye(shape[1])) @ rows.T @ wanted
+        assert np.allclose(_ridge(rows, wanted), expected, atol=1e-3)
