@@ -35,13 +35,13 @@ from clutchspark.llm.words import ragged
 
 MAGIC = b"RPR1"
 #: Text bytes per block; a longer document has a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 ROUNDS = 6
 RULES_PER_ROUND = 2048
 #: A rule must save more than it costs to store.
 MIN_PAIR_COUNT = 8
 #: Words whose ids a worker remembers between batches.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 _SPACE, _MARK, _LETTER = 1, 2, 3
 _CLASS = np.zeros(256, np.uint8)
