@@ -52,13 +52,13 @@ def hourly_kill_counts(kills: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Distinct kills per tournament, map and UTC hour of ``kill_time``.
 
     The hour is the event-time column: deduplication state and counts for an
-    hour are dropped once the watermark (latest hour seen minus ``lateness``)
+    hour are dropped once the watermark (latest hour seen minus ``lateness`` and one hour)
     passes it, so state stays bounded however long the stream runs.
     """
     return (kills.where(F.col("kill_id").isNotNull() & F.col("kill_time").isNotNull())
             .select("tournament", "map", "kill_id",
                     F.date_trunc("hour", "kill_time").alias("window_start"))
-            .withWatermark("window_start", lateness)
+            .withWatermark("window_start", f"{lateness} 1 hour")  # an hour starts before its kills
             .dropDuplicates(["tournament", "map", "window_start", "kill_id"])
             .groupBy("tournament", "map", "window_start")
             .agg(F.count(F.lit(1)).alias("kills")))
