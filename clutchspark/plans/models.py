@@ -36,14 +36,14 @@ def player_style_features(overview: DataFrame, min_maps: int = 1) -> DataFrame:
 
 
 def player_role_clusters(overview: DataFrame, k: int = 4, seed: int = 7, min_maps: int = 3) -> DataFrame:
-    """Assign every player (with at least ``min_maps`` maps) to one of ``k`` play styles.
+    """Assign every player to one of ``k`` play styles.
 
-    Per-map means are standardised, then clustered with k-means. Players with
+    The styles are learned from players with at least ``min_maps`` maps. Per-map means are standardised, then clustered with k-means. Players with
     a missing statistic (damage is not recorded for one region) have it
     imputed with the overall mean before scaling. Output: player, team, maps,
     cluster, distance to the cluster centre and the raw means.
     """
-    features = player_style_features(overview, min_maps)
+    features = player_style_features(overview)
     means = [f"mean_{c}" for c in STYLE_FEATURES]
     # Seven overall means: a single small row brought to the driver as constants.
     overall = features.agg(*[F.avg(c).alias(c) for c in means]).first()
@@ -51,8 +51,9 @@ def player_role_clusters(overview: DataFrame, k: int = 4, seed: int = 7, min_map
                              *[F.coalesce(F.col(c), F.lit(overall[c] or 0.0)).alias(c) for c in means])
     assembled = VectorAssembler(inputCols=means, outputCol="raw").transform(filled)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True) \
-        .fit(assembled).transform(assembled)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
+        .fit(assembled.where(F.col("maps") >= min_maps)).transform(assembled)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(
+        scaled.where(F.col("maps") >= min_maps))
     centres = model.clusterCenters()
     assigned = model.transform(scaled)
     centre_map = F.create_map(*[x for i, c in enumerate(centres)

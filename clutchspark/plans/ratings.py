@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from clutchspark.functions.text import winner_name
 from clutchspark.session import cut_lineage, remove_written
 
-# Largest number of teams whose rank table is broadcast to every task.
-BROADCAST_TEAMS = 1_000_000
-
 # Elo rounds between writes of the rating and pending tables.
 LINEAGE_ROUNDS = 8
 
@@ -59,18 +56,14 @@ def team_strength_rank(series: DataFrame, damping: float = 0.85, tolerance: floa
     teams = cut_lineage(games.select(F.col("winner").alias("team"))
                         .unionByName(games.select(F.col("loser").alias("team"))).distinct())
     ranks = teams.select("team", F.lit(1.0).alias("y"))
-    # One row per team: broadcast when the league is small enough to ship to
-    # every task, otherwise shuffle-join like any other table.
-    small = teams.count() <= BROADCAST_TEAMS
-    side = F.broadcast if small else (lambda df: df)
 
     def step(current: DataFrame, keep_old: bool) -> DataFrame:
-        flow = (shares.join(side(current.select(F.col("team").alias("src"), "y")), "src")
+        flow = (shares.join(current.select(F.col("team").alias("src"), "y"), "src")
                 .groupBy(F.col("dst").alias("team"))
                 .agg(F.sum(F.col("y") * F.col("share")).alias("flow")))
         base = current if keep_old else teams
         cols = ["team", F.col("y").alias("old")] if keep_old else ["team"]
-        return (base.join(side(flow), "team", "left")
+        return (base.join(flow, "team", "left")
                 .select(*cols, (F.lit(1.0) + damping * F.coalesce("flow", F.lit(0.0))).alias("y")))
 
     # With damping below 1 each step shrinks the error by that factor, so the
