@@ -49,9 +49,14 @@ def label_rtrim_nocase(label) -> Column:
     return F.rtrim(F.lower(_col(label)))
 
 
+def trimmed(c) -> Column:
+    """``c`` without surrounding white space: blanks, tabs and line ends."""
+    return F.trim(_col(c), F.lit(" \t\n\r\f\v"))
+
+
 def normalised_label(label) -> Column:
     """A kill label trimmed on both sides and lower-cased; NULL stays NULL."""
-    return F.lower(F.trim(_col(label)))
+    return F.lower(trimmed(label))
 
 
 def text_or_empty(c) -> Column:
@@ -84,7 +89,7 @@ def percent_value(text) -> Column:
     """The number before ``'%'`` in a text like ``'74%'``; NULL if unparsable."""
     text = _col(text)
     pos = F.instr(text, "%")
-    number = F.trim(F.when(pos > 0, F.left(text, pos - 1)))
+    number = trimmed(F.when(pos > 0, F.left(text, pos - 1)))
     return F.when(number.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), number.cast("double"))
 
 

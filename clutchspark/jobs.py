@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clutchspark.operators.dedupe import one_per_key
-from clutchspark.plans import awards, kills, maps, models, players, ratings, records, report, teams, trends
+from clutchspark.plans import awards, kills, lineups, maps, models, players, ratings, records, report, teams, trends
 from clutchspark.session import new_run_dir
 from clutchspark.sources import kill_table
 from clutchspark.streaming import kill_stream
@@ -184,8 +184,10 @@ def detail_rate_awards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Records and profiles
 
-def _series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.one_per_match(_t(spark, base_dir, "scores"))
+def _series(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """One row per series; with ``columns``, only those are read (copies of a series are identical)."""
+    scores = _t(spark, base_dir, "scores")
+    return records.one_per_match(scores.select("match_id", *columns) if columns else scores)
 
 
 def _games(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,11 +195,12 @@ def _games(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def team_match_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.team_match_records(_series(spark, base_dir))
+    return records.team_match_records(_series(spark, base_dir, "tournament", "team_a", "team_b", "match_result"))
 
 
 def head_to_head_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.head_to_head_records(_series(spark, base_dir), _games(spark, base_dir))
+    return records.head_to_head_records(_series(spark, base_dir, "team_a", "team_b", "match_result"),
+                                        _games(spark, base_dir))
 
 
 def team_side_win_rates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -236,6 +239,16 @@ def approx_distinct_players(spark: SparkSession, base_dir: str) -> DataFrame:
     return records.approx_distinct_players(_t(spark, base_dir, "overview"))
 
 
+def lineup_win_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per map, how often each five-agent line-up was played and won."""
+    return lineups.lineup_win_rates(_t(spark, base_dir, "overview"), _t(spark, base_dir, "maps_scores"))
+
+
+def map_veto_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which maps each team bans and picks before its series, and how often."""
+    return lineups.map_veto_patterns(spark.read.parquet(table_path(base_dir, "map_vetoes")))
+
+
 # Kill events
 
 def _kills(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
@@ -342,9 +355,10 @@ def kill_stream_hourly_counts(spark: SparkSession, base_dir: str, run_dir: str |
 
 def live_match_scoreboard(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stream the feed into running kills and deaths per game, player and team."""
-    run_dir, schema = _stream_to_log(spark, base_dir, kill_stream.live_scoreboard,
-                                     "live_match_scoreboard", run_dir)
-    return kill_stream.latest_rows(spark, f"{run_dir}/log", schema, ["game_id", "player", "team"])
+    run_dir = run_dir or new_run_dir(spark, "live_match_scoreboard")
+    feed = kill_stream.read_kill_stream(spark, table_path(base_dir, "rounds_kills"))
+    kill_stream.run_scoreboard(feed, f"{run_dir}/log", f"{run_dir}/checkpoint")
+    return kill_stream.latest_rows(spark, f"{run_dir}/log", kill_stream.SCOREBOARD, ["game_id", "player", "team"])
 
 
 def kill_stream_sessions(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -356,7 +370,7 @@ def kill_stream_sessions(spark: SparkSession, base_dir: str, run_dir: str | None
 
 def team_strength_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """PageRank of teams on the graph of series results (loser to winner)."""
-    return ratings.team_strength_rank(_series(spark, base_dir))
+    return ratings.team_strength_rank(_series(spark, base_dir, "team_a", "team_b", "match_result"))
 
 
 # Models

@@ -26,7 +26,9 @@ def earliest_deliveries(rounds_kills: DataFrame) -> DataFrame:
     the label is written, so after normalising the choice is unique; any
     remaining tie goes to the smallest row, independent of partitioning.
     """
-    normal = rounds_kills.withColumn("kill_type", normalised_label("kill_type"))
+    normal = rounds_kills
+    if "kill_type" in rounds_kills.columns:
+        normal = rounds_kills.withColumn("kill_type", normalised_label("kill_type"))
     ingested = F.col("ingested_at")
     return one_per_key(normal, ["kill_id"], prefer=[ingested.isNull(), ingested])
 
@@ -389,8 +391,7 @@ def late_kill_audit(rounds_kills: DataFrame, late_after_seconds: int = 3600) ->
     """
     timed = rounds_kills.where(F.col("kill_id").isNotNull() & F.col("kill_time").isNotNull()
                                & F.col("ingested_at").isNotNull())
-    kills = earliest_deliveries(timed.select("kill_id", "tournament", "kill_time", "ingested_at",
-                                             "kill_type"))
+    kills = earliest_deliveries(timed.select("kill_id", "tournament", "kill_time", "ingested_at"))
     delay = F.unix_micros("ingested_at") - F.unix_micros("kill_time")
     per_tournament = (kills.groupBy("tournament")
                       .agg(F.count(F.lit(1)).alias("total_kills"),

@@ -1,56 +1,40 @@
 """The clean kill table: validated, one row per kill, kept current batch by batch.
 
-Layout: Parquet partitioned by ``kill_date`` (the UTC day of ``kill_time``).
-A day of deliveries mostly holds kills of that day and the few days before,
-so merging a batch rewrites only those partitions (dynamic partition
-overwrite), never the whole history.
-
-The merge rule - keep the earliest delivery of each kill_id - is commutative,
-associative and idempotent. Re-running a batch, or re-running it after a stop
-part-way through its commit, therefore converges to the same table; a marker
-per finished batch lets a restart skip the batches already merged.
+A table kept by :func:`upsert_kill_feed` is a folder of finished Parquet tables::
+
+    batches/<day>/            valid deliveries of one ingestion day
+    versions/<n>/kills/       all kills merged so far, by ``kill_date``
+    versions/<n>/merged/      names of the batches in it, written last
+
+Nothing that readers use is ever overwritten by a merge. A table counts once
+Spark has put its ``_SUCCESS`` file in place, and a version once ``merged`` has
+one, so a run can stop anywhere: unfinished folders are passed over and the
+next run does that step again. The current kills are those of the last version
+and of the batches that it lacks, the earliest delivery of each kill_id. That
+rule does not depend on the order or the number of times batches are merged.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from clutchspark.operators.dedupe import one_per_key
+from clutchspark.functions.utc import in_utc_day, utc_date
 from clutchspark.plans.kills import earliest_deliveries, split_valid
-from clutchspark.session import cut_lineage
 from clutchspark.sources.schemas import ROUNDS_KILLS
 
 KILL_COLUMNS = [f.name for f in ROUNDS_KILLS.fields]
 PARTITION = "kill_date"
+TABLE_SCHEMA = StructType(ROUNDS_KILLS.fields + [StructField(PARTITION, DateType(), True)])
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path.removeprefix("file:")
-    return path if path.startswith("/") else None
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists at ``path`` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hadoop_path, True).close()
-
-
-def with_partition(kills: DataFrame) -> DataFrame:
-    return kills.withColumn(PARTITION, F.to_date(F.col("kill_time")))
+def _write_by_day(kills: DataFrame, path: str) -> None:
+    """Write kills by UTC day; small days share a task and large ones are split."""
+    (kills.withColumn(PARTITION, utc_date("kill_time")).hint("rebalance", PARTITION)
+     .write.mode("overwrite").partitionBy(PARTITION).parquet(path))
 
 
 def write_clean_kill_feed(rounds_kills: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -62,51 +46,70 @@ def write_clean_kill_feed(rounds_kills: DataFrame, out_dir: str) -> tuple[str, s
     """
     valid, rejected = split_valid(rounds_kills)
     clean_path, quarantine_path = f"{out_dir}/clean_kills", f"{out_dir}/quarantine"
-    (with_partition(earliest_deliveries(valid)).write.mode("overwrite")
-     .partitionBy(PARTITION).parquet(clean_path))
+    _write_by_day(earliest_deliveries(valid), clean_path)
     rejected.write.mode("overwrite").parquet(quarantine_path)
     return clean_path, quarantine_path
 
 
-TABLE_SCHEMA = StructType(ROUNDS_KILLS.fields + [StructField(PARTITION, DateType(), True)])
+def read_kill_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by day, with the feed's columns (partition column dropped)."""
+    return spark.read.schema(TABLE_SCHEMA).parquet(path).select(*KILL_COLUMNS)
 
 
-def _read_target(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(path)
+def _names(spark: SparkSession, folder: str, finished: str) -> list[str]:
+    """Sorted names of the folders in ``folder`` that hold the file ``finished``."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = new_path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(new_path(folder)):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(new_path(folder))]
+    return sorted(n for n in names if fs.exists(new_path(f"{folder}/{n}/{finished}")))
 
 
-def read_kill_table(spark: SparkSession, path: str) -> DataFrame:
-    """The clean kill table with the feed's columns (partition column dropped)."""
-    return _read_target(spark, path).select(*KILL_COLUMNS)
+def _last_version(spark: SparkSession, target: str) -> tuple[str | None, set[str]]:
+    """Path of the last finished version, if any, and the names of the batches in it."""
+    versions = _names(spark, f"{target}/versions", "merged/_SUCCESS")
+    if not versions:
+        return None, set()
+    path = f"{target}/versions/{versions[-1]}"
+    # One short name per ingestion day.
+    return path, {r.value for r in spark.read.text(f"{path}/merged").collect()}
 
 
-def merge_kill_batch(spark: SparkSession, target: str, batch: DataFrame) -> None:
-    """Merge one batch of raw deliveries into the table at ``target``.
+def merge_kill_batch(spark: SparkSession, target: str, batch: DataFrame, name: str | None = None) -> None:
+    """Add one batch of raw deliveries to the table at ``target``.
 
     A new kill_id is inserted; an existing one is replaced only by an earlier
-    delivery (a stored copy wins ties). The partitions rewritten are those of
-    the batch's kills and those holding a stored copy of one of its kill_ids;
-    the stored table is read for just (kill_id, kill_date) to find the latter.
-    Inside those partitions the earliest delivery per kill_id is kept, which
-    also removes a replaced copy sitting in another day's partition.
+    delivery. A batch of the same ``name`` is replaced.
     """
     valid, _ = split_valid(batch)
-    incoming = with_partition(earliest_deliveries(valid)).withColumn("src", F.lit(1))
-    # Partition overwrites leave no _SUCCESS marker, so the folder itself says
-    # whether the table exists; a missing table merges into an empty one.
-    current = (_read_target(spark, target) if _exists(spark, target)
-               else spark.createDataFrame([], TABLE_SCHEMA))
-    holding = (current.select("kill_id", PARTITION)
-               .join(incoming.select("kill_id"), "kill_id", "left_semi").select(PARTITION))
-    touched = incoming.select(PARTITION).unionByName(holding).distinct()
-    stored = current.join(touched, PARTITION, "left_semi").withColumn("src", F.lit(0))
-    ingested = F.col("ingested_at")
-    merged = one_per_key(stored.unionByName(incoming.select(*stored.columns)), ["kill_id"],
-                         prefer=[ingested.isNull(), ingested, F.col("src")]).drop("src")
-    # The rewrite reads the partitions it replaces, so it is materialised first.
-    staged = cut_lineage(merged)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(target))
+    (earliest_deliveries(valid).write.mode("overwrite")
+     .parquet(f"{target}/batches/{name or uuid.uuid4().hex}"))
+
+
+def current_kills(spark: SparkSession, target: str) -> DataFrame:
+    """The table kept at ``target`` as it stands: one row per valid kill_id."""
+    version, merged = _last_version(spark, target)
+    new = [n for n in _names(spark, f"{target}/batches", "_SUCCESS") if n not in merged]
+    kills = read_kill_table(spark, f"{version}/kills") if version else None
+    if new:
+        added = spark.read.schema(ROUNDS_KILLS).parquet(*[f"{target}/batches/{n}" for n in new])
+        kills = earliest_deliveries(kills.unionByName(added) if version else added)
+    return spark.createDataFrame([], ROUNDS_KILLS) if kills is None else kills
+
+
+def write_version(spark: SparkSession, target: str) -> None:
+    """Merge the last version and the batches since into a new version, then switch to it."""
+    names = _names(spark, f"{target}/batches", "_SUCCESS")
+    _, merged = _last_version(spark, target)
+    if merged.issuperset(names):
+        return
+    # An unfinished version keeps its number; the new one takes the next.
+    taken = _names(spark, f"{target}/versions", "")
+    path = f"{target}/versions/{int(taken[-1]) + 1 if taken else 1:08d}"
+    _write_by_day(current_kills(spark, target), f"{path}/kills")
+    listed = spark.createDataFrame([(n,) for n in sorted(merged.union(names))], "value string")
+    listed.coalesce(1).write.text(f"{path}/merged")
 
 
 def batch_days(rounds_kills: DataFrame) -> list:
@@ -114,7 +117,7 @@ def batch_days(rounds_kills: DataFrame) -> list:
 
     This is one date per day of deliveries, a short list whatever the volume.
     """
-    days = (rounds_kills.select(F.to_date("ingested_at").alias("day")).distinct()
+    days = (rounds_kills.select(utc_date("ingested_at").alias("day")).distinct()
             .orderBy(F.asc_nulls_last("day")).collect())
     return [r.day for r in days]
 
@@ -123,26 +126,21 @@ def upsert_kill_feed(spark: SparkSession, rounds_kills: DataFrame, target: str,
                      stop_after: int | None = None) -> DataFrame:
     """Merge the feed into ``target`` one ingestion day at a time, oldest first.
 
-    Each finished day leaves a marker under ``<target>_batches``; a restart
-    skips marked days. ``stop_after`` ends the run after that many merges
-    (used to exercise restarts). Returns the table as it stands.
+    Days stored by an earlier run are skipped. The days added are merged into
+    a new version once, at the end. ``stop_after`` ends the run after that many
+    days, before that merge. Returns the table as it stands.
     """
-    markers = f"{target}_batches"
-    local = _local(markers)
-    if local:
-        os.makedirs(local, exist_ok=True)
-    merged = 0
+    _, merged = _last_version(spark, target)
+    stored = merged.union(_names(spark, f"{target}/batches", "_SUCCESS"))
+    added = 0
     for day in batch_days(rounds_kills):
-        marker = f"{markers}/{'null' if day is None else day.isoformat()}"
-        if _exists(spark, marker):
+        name = "undated" if day is None else day.isoformat()
+        if name in stored:
             continue
-        if stop_after is not None and merged >= stop_after:
-            break
-        # A range on the raw column reaches the Parquet scan as a pushed filter.
-        start = F.to_timestamp(F.lit(day.isoformat())) if day is not None else None
-        in_day = ((F.col("ingested_at") >= start) & (F.col("ingested_at") < start + F.expr("INTERVAL 1 DAY"))
-                  if day is not None else F.col("ingested_at").isNull())
-        merge_kill_batch(spark, target, rounds_kills.where(in_day))
-        _touch(spark, marker)
-        merged += 1
-    return read_kill_table(spark, target)
+        if added == stop_after:
+            return current_kills(spark, target)
+        in_day = F.col("ingested_at").isNull() if day is None else in_utc_day("ingested_at", day)
+        merge_kill_batch(spark, target, rounds_kills.where(in_day), name)
+        added += 1
+    write_version(spark, target)
+    return current_kills(spark, target)

@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the kill feed.
 
-Each job reads the feed with the declared schema, deduplicates re-delivered
-kills in checkpointed state bounded by a watermark on ``kill_time``, and keeps
-a stateful aggregate. Results leave the query in update mode through
+Hourly counts and sessions deduplicate re-delivered kills in checkpointed state
+bounded by a watermark on ``kill_time``; the scoreboard, which counts kills
+however late, stores the deliveries themselves. Results leave the query in update mode through
 ``foreachBatch`` into an append-only log partitioned by ``batch_id``: a
 micro-batch replayed after a failure overwrites its own partition with the
 same rows, so the sink is exactly-once. The current result is the log read
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
+from clutchspark.functions.utc import utc_hour
 from clutchspark.sources.schemas import ROUNDS_KILLS
 
 LATENESS = "10 days"
@@ -57,7 +58,7 @@ def hourly_kill_counts(kills: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """
     return (kills.where(F.col("kill_id").isNotNull() & F.col("kill_time").isNotNull())
             .select("tournament", "map", "kill_id",
-                    F.date_trunc("hour", "kill_time").alias("window_start"))
+                    utc_hour("kill_time").alias("window_start"))
             .withWatermark("window_start", f"{lateness} 1 hour")  # an hour starts before its kills
             .dropDuplicates(["tournament", "map", "window_start", "kill_id"])
             .groupBy("tournament", "map", "window_start")
@@ -70,70 +71,90 @@ def _unique_kills(kills: DataFrame, lateness: str) -> DataFrame:
             .dropDuplicatesWithinWatermark(["kill_id"]))
 
 
-def live_scoreboard(kills: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Running kills, deaths and latest kill time per game, player and team.
+DELIVERIES = (StructType().add("game_id", "long").add("kill_id", "long").add("kill_time", "timestamp")
+              .add("eliminator", "string").add("eliminator_team", "string")
+              .add("eliminated", "string").add("eliminated_team", "string"))
+SCOREBOARD = (StructType().add("game_id", "long").add("player", "string").add("team", "string")
+              .add("kills", "long").add("deaths", "long").add("last_kill_time", "timestamp"))
 
-    Kills and deaths count distinct kill_ids per game, player, team and role:
-    each kill becomes a killer row and a victim row, and a re-delivered row is
-    dropped by checkpointed deduplication on (game, player, team, role,
-    kill_id) while the watermark still covers it; after that it is older than
-    the watermark and is dropped as late, so it is never counted twice.
+
+def scoreboard(kills: DataFrame) -> DataFrame:
+    """Kills, deaths and latest kill time per game, player and team.
+
+    Kills and deaths count distinct kill_ids, so repeated deliveries change nothing.
     """
     roles = F.inline(F.array(
         F.struct(F.col("eliminator").alias("player"), F.col("eliminator_team").alias("team"),
                  F.lit(True).alias("is_kill")),
         F.struct(F.col("eliminated").alias("player"), F.col("eliminated_team").alias("team"),
                  F.lit(False).alias("is_kill"))))
-    entries = (kills.where(F.col("kill_id").isNotNull() & F.col("kill_time").isNotNull())
-               .select("game_id", "kill_id", "kill_time", roles)
-               .withWatermark("kill_time", lateness)
-               .dropDuplicatesWithinWatermark(["game_id", "player", "team", "is_kill", "kill_id"]))
-    return (entries.groupBy("game_id", "player", "team")
+    return (kills.select("game_id", "kill_id", "kill_time", roles)
+            .groupBy("game_id", "player", "team", "is_kill", "kill_id")
+            .agg(F.max("kill_time").alias("kill_time"))
+            .groupBy("game_id", "player", "team")
             .agg(F.count_if("is_kill").alias("kills"), F.count_if(~F.col("is_kill")).alias("deaths"),
                  F.max("kill_time").alias("last_kill_time")))
 
 
-SESSION_SCHEMA = ("player string, team string, session_start timestamp, "
-                  "session_end timestamp, kills long")
-_STATE_SCHEMA = "starts array<timestamp>, lasts array<timestamp>, counts array<long>"
+def _write_scores(log_dir: str):
+    """Store a micro-batch's deliveries, then score the games that it touches from all stored ones."""
+    stored_dir = f"{log_dir}_deliveries"
+    with_batch = StructType(DELIVERIES.fields + [StructField("batch_id", LongType(), True)])
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, path = batch.sparkSession, f"{stored_dir}/batch_id={batch_id}"
+        (batch.where(F.col("kill_id").isNotNull() & F.col("kill_time").isNotNull())
+         .select(DELIVERIES.fieldNames()).write.mode("overwrite").parquet(path))
+        touched = spark.read.schema(DELIVERIES).parquet(path).select(F.col("game_id").alias("touched")).distinct()
+        stored = spark.read.schema(with_batch).parquet(stored_dir).where(F.col("batch_id") <= batch_id)
+        games = stored.join(touched, F.col("game_id").eqNullSafe(F.col("touched")), "left_semi")
+        scoreboard(games).write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+    return write
 
-def _merge_sessions(points: list[tuple], gap: pd.Timedelta) -> list[tuple]:
-    """Merge (first, last, count) runs sorted by first; a gap over ``gap`` splits."""
-    merged: list[list] = []
-    for first, last, count in sorted(points, key=lambda p: p[0]):
+
+def run_scoreboard(kills: DataFrame, log_dir: str, checkpoint: str, available_now: bool = True):
+    """Keep the scoreboard of a kill stream in the batch log.
+
+    Deliveries are stored beside the log, so a kill counts once however late it
+    or its copies arrive, and no state has to be kept for games that are over.
+    """
+    return _run(kills, _write_scores(log_dir), "append", checkpoint, available_now)
+
+
+_SESSION_ROWS = "player string, team string, first long, last long, kills long"
+_SESSION_STATE = "firsts array<long>, lasts array<long>, counts array<long>"
+
+
+def _merge_sessions(runs: list[tuple[int, int, int]], gap: int) -> list[tuple[int, int, int]]:
+    """Merge (first, last, count) runs; quiet of more than ``gap`` splits them."""
+    merged: list[tuple[int, int, int]] = []
+    for first, last, count in sorted(runs):
         if merged and first - merged[-1][1] <= gap:
-            merged[-1][1] = max(merged[-1][1], last)
-            merged[-1][2] += count
-        else:
-            merged.append([first, last, count])
-    return [tuple(m) for m in merged]
+            start, end, before = merged.pop()
+            first, last, count = start, max(end, last), before + count
+        merged.append((first, last, count))
+    return merged
 
 
-def _session_updater(gap: pd.Timedelta, lateness: pd.Timedelta):
+def _session_updater(gap: int):
+    """Update one player's open sessions; all times are microseconds."""
     def update(key, batches, state: GroupState):
-        player, team = key
         if state.hasTimedOut:
             state.remove()
             return
-        kept = []
-        if state.exists:
-            starts, lasts, counts = state.get
-            kept = list(zip(starts, lasts, counts))
-        times = [t for pdf in batches for t in pdf["kill_time"]]
-        points = kept + [(pd.Timestamp(t), pd.Timestamp(t), 1) for t in times]
-        sessions = _merge_sessions(points, gap)
-        # Sessions that can still receive a kill stay in state; the timeout
-        # fires once the watermark has passed the newest of them.
-        horizon = max(last for _, last, _ in sessions) + gap + lateness
-        state.update(([s for s, _, _ in sessions], [last for _, last, _ in sessions],
-                      [c for _, _, c in sessions]))
-        state.setTimeoutTimestamp(int(horizon.timestamp() * 1000))
-        yield pd.DataFrame({
-            "player": [player] * len(sessions), "team": [team] * len(sessions),
-            "session_start": [s for s, _, _ in sessions],
-            "session_end": [last + gap for _, last, _ in sessions],
-            "kills": [c for _, _, c in sessions]})
+        stored = [tuple(int(v) for v in run) for run in zip(*state.get)] if state.exists else []
+        kills = [(int(t), int(t), 1) for rows in batches for t in rows["at"]]
+        sessions = _merge_sessions(stored + kills, gap)
+        # A session that the watermark has passed can get no further kill.
+        watermark = state.getCurrentWatermarkMs()
+        still_open = [s for s in sessions if s[1] + gap >= watermark * 1000]
+        if still_open:
+            state.update(tuple(list(column) for column in zip(*still_open)))
+            state.setTimeoutTimestamp(max((still_open[-1][1] + gap) // 1000, watermark) + 1)
+        elif state.exists:
+            state.remove()
+        changed = [s for s in sessions if s not in stored]
+        yield pd.DataFrame([(*key, *s) for s in changed], columns=["player", "team", "first", "last", "kills"])
     return update
 
 
@@ -141,18 +162,20 @@ def kill_sessions(kills: DataFrame, gap: str = SESSION_GAP, lateness: str = LATE
     """Each player's kills grouped into sessions split by more than ``gap`` of quiet.
 
     A session runs from its first kill to its last kill plus ``gap``; a gap of
-    exactly ``gap`` keeps the session going. State per player holds the runs
-    still open to late kills (within ``lateness`` of the watermark), so a
-    late kill that bridges two sessions merges them. Each update re-emits the
-    player's open sessions; :func:`current_sessions` resolves merged ones.
+    exactly ``gap`` keeps the session going. State per player holds only the
+    sessions that a kill up to ``lateness`` late can still reach, so a late
+    kill that bridges two sessions merges them. Each update emits the sessions
+    that changed; :func:`current_sessions` resolves merged ones.
     """
-    gap_td, late_td = pd.Timedelta(gap), pd.Timedelta(lateness)
+    gap_micros = pd.Timedelta(gap) // pd.Timedelta("1us")
     return (_unique_kills(kills, lateness)
             .select(F.col("eliminator").alias("player"), F.col("eliminator_team").alias("team"),
-                    "kill_time")
+                    "kill_time", F.unix_micros("kill_time").alias("at"))
             .groupBy("player", "team")
-            .applyInPandasWithState(_session_updater(gap_td, late_td), SESSION_SCHEMA, _STATE_SCHEMA,
-                                    "update", GroupStateTimeout.EventTimeTimeout))
+            .applyInPandasWithState(_session_updater(gap_micros), _SESSION_ROWS, _SESSION_STATE,
+                                    "update", GroupStateTimeout.EventTimeTimeout)
+            .select("player", "team", F.timestamp_micros("first").alias("session_start"),
+                    F.timestamp_micros(F.col("last") + gap_micros).alias("session_end"), "kills"))
 
 
 def _write_batch(log_dir: str):
@@ -161,14 +184,8 @@ def _write_batch(log_dir: str):
     return write
 
 
-def run_to_log(result: DataFrame, log_dir: str, checkpoint: str, available_now: bool = True):
-    """Run a streaming aggregate in update mode into the batch log.
-
-    With ``available_now`` the query processes everything present and stops;
-    otherwise it keeps running and the handle is returned.
-    """
-    writer = (result.writeStream.outputMode("update").foreachBatch(_write_batch(log_dir))
-              .option("checkpointLocation", checkpoint))
+def _run(stream: DataFrame, write, mode: str, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -178,6 +195,15 @@ def run_to_log(result: DataFrame, log_dir: str, checkpoint: str, available_now:
     return writer.start()
 
 
+def run_to_log(result: DataFrame, log_dir: str, checkpoint: str, available_now: bool = True):
+    """Run a streaming aggregate in update mode into the batch log.
+
+    With ``available_now`` the query processes everything present and stops;
+    otherwise it keeps running and the handle is returned.
+    """
+    return _run(result, _write_batch(log_dir), "update", checkpoint, available_now)
+
+
 def _read_log(spark: SparkSession, log_dir: str, schema: StructType) -> DataFrame:
     with_batch = StructType(schema.fields + [StructField("batch_id", LongType(), True)])
     return spark.read.schema(with_batch).parquet(log_dir)

@@ -87,7 +87,7 @@ def test_upsert_resumes_and_converges(spark):
     # Re-running merged days changes nothing.
     for day in ("2026-03-03", "2026-03-01"):
         kill_table.merge_kill_batch(spark, target, feed.where(F.to_date("ingested_at") == F.lit(day)))
-        assert spark_rows(kill_table.read_kill_table(spark, target)) == expected
+        assert spark_rows(kill_table.current_kills(spark, target)) == expected
 
 
 def test_upsert_replaces_only_with_earlier_delivery(spark):
@@ -95,9 +95,50 @@ def test_upsert_replaces_only_with_earlier_delivery(spark):
     target = f"{_scratch()}/kills"
     kill_table.merge_kill_batch(spark, target, _feed(spark, [_kill(9, d(2026, 3, 5), "2k")]))
     kill_table.merge_kill_batch(spark, target, _feed(spark, [_kill(9, d(2026, 3, 6), "3k")]))
-    assert [r.kill_type for r in kill_table.read_kill_table(spark, target).collect()] == ["2k"]
+    assert [r.kill_type for r in kill_table.current_kills(spark, target).collect()] == ["2k"]
     kill_table.merge_kill_batch(spark, target, _feed(spark, [_kill(9, d(2026, 3, 4), "4k")]))
-    assert [r.kill_type for r in kill_table.read_kill_table(spark, target).collect()] == ["4k"]
+    assert [r.kill_type for r in kill_table.current_kills(spark, target).collect()] == ["4k"]
+
+
+def test_upsert_moves_a_kill_to_the_day_of_its_earlier_delivery(spark):
+    d = dt.datetime
+    target = f"{_scratch()}/kills"
+    kill_table.merge_kill_batch(spark, target, _feed(spark, [_kill(9, d(2026, 3, 5), "2k")]))
+    kill_table.write_version(spark, target)
+    moved = _kill(9, d(2026, 3, 4), "2k", kill_time=d(2026, 2, 27, 12))
+    kill_table.merge_kill_batch(spark, target, _feed(spark, [moved]))
+    for _ in range(2):  # before and after the switch to a new version
+        assert [r.kill_time.month for r in kill_table.current_kills(spark, target).collect()] == [2]
+        kill_table.write_version(spark, target)
+
+
+def test_upsert_survives_a_stop_while_switching_versions(spark):
+    feed = made_up_feed(spark)
+    expected = spark_rows(kills.clean_kills(feed))
+    target = f"{_scratch()}/kills"
+    early = feed.where(F.col("ingested_at") < F.lit("2026-03-03").cast("timestamp"))
+    kill_table.upsert_kill_feed(spark, early, target)
+    kill_table.upsert_kill_feed(spark, feed, target)
+    assert sorted(os.listdir(f"{target}/versions")) == ["00000001", "00000002"]
+    # The last files of the second version never came.
+    os.remove(f"{target}/versions/00000002/merged/_SUCCESS")
+    assert spark_rows(kill_table.current_kills(spark, target)) == expected
+    assert spark_rows(kill_table.upsert_kill_feed(spark, feed, target)) == expected
+    assert "00000003" in os.listdir(f"{target}/versions")
+
+
+def test_clean_table_has_few_files_per_day(spark):
+    start = dt.datetime(2026, 3, 1, 12)
+    rows = [_kill(i, start, kill_time=start - dt.timedelta(days=i % 10)) for i in range(400)]
+    clean_path, _ = kill_table.write_clean_kill_feed(_feed(spark, rows).repartition(8), _scratch())
+    days = [name for name in os.listdir(clean_path) if name.startswith("kill_date=")]
+    assert len(days) == 10
+    assert all(sum(f.endswith(".parquet") for f in os.listdir(f"{clean_path}/{day}")) == 1 for day in days)
+
+
+def test_label_loses_tabs_and_line_ends(spark):
+    feed = _feed(spark, [_kill(1, dt.datetime(2026, 3, 1), "\t3K \n")])
+    assert [r.kill_type for r in kills.clean_kills(feed).collect()] == ["3k"]
 
 
 def test_season_report_restarts_and_matches_counts(spark, odd_dir):

@@ -42,21 +42,22 @@ def test_restart_does_not_double_count(spark, sf0001):
             .distinct().orderBy("d").collect()]
     landing, run = f"{_scratch()}/landing", _scratch()
     half = len(days) // 2
+
+    def run_both():
+        feed_now = ks.read_kill_stream(spark, landing, max_files_per_trigger=3)
+        hourly = ks.hourly_kill_counts(feed_now)
+        ks.run_to_log(hourly, f"{run}/hourly/log", f"{run}/hourly/cp")
+        ks.run_scoreboard(feed_now, f"{run}/scores/log", f"{run}/scores/cp")
+        return hourly.schema
+
     _land_by_day(spark, feed, landing, days[:half])
-    for build, keys in [(ks.hourly_kill_counts, ["tournament", "map", "window_start"]),
-                        (ks.live_scoreboard, ["game_id", "player", "team"])]:
-        name = build.__name__
-        stream = build(ks.read_kill_stream(spark, landing, max_files_per_trigger=3))
-        ks.run_to_log(stream, f"{run}/{name}/log", f"{run}/{name}/cp")
+    run_both()
     _land_by_day(spark, feed, landing, days[half:])
-    con = duck(sf0001)
-    for build, keys, sql in [
-            (ks.hourly_kill_counts, ["tournament", "map", "window_start"], ks.KILL_STREAM_HOURLY_COUNTS_SQL),
-            (ks.live_scoreboard, ["game_id", "player", "team"], ks.LIVE_MATCH_SCOREBOARD_SQL)]:
-        name = build.__name__
-        stream = build(ks.read_kill_stream(spark, landing, max_files_per_trigger=3))
-        ks.run_to_log(stream, f"{run}/{name}/log", f"{run}/{name}/cp")
-        assert_same(ks.latest_rows(spark, f"{run}/{name}/log", stream.schema, keys), con, sql)
+    schema, con = run_both(), duck(sf0001)
+    assert_same(ks.latest_rows(spark, f"{run}/hourly/log", schema, ["tournament", "map", "window_start"]),
+                con, ks.KILL_STREAM_HOURLY_COUNTS_SQL)
+    assert_same(ks.latest_rows(spark, f"{run}/scores/log", ks.SCOREBOARD, ["game_id", "player", "team"]),
+                con, ks.LIVE_MATCH_SCOREBOARD_SQL)
 
 
 def _kill(kill_id, minute, ingested_minute, player="p1"):
@@ -96,3 +97,33 @@ def test_exact_gap_keeps_session(spark):
     assert got == [(1, 11), (2, 0)]
     assert spark_rows(ks.current_sessions(spark, f"{run}/log", stream.schema).select("kills")) \
         == spark_rows(spark.createDataFrame([(1,), (2,)], "kills long"))
+
+
+DAY = 24 * 60
+
+
+def test_late_kills_count_after_the_watermark_has_moved(spark):
+    landing, run = f"{_scratch()}/landing", _scratch()
+    # Made-up kills: the second delivery brings one 9 days 23.5 hours late and one 11 days late.
+    late = [[_kill(1, 0, 1)], [_kill(2, -10 * DAY + 30, 2), _kill(3, -11 * DAY, 2), _kill(1, 0, 3)]]
+    for name, rows in zip("ab", late):
+        spark.createDataFrame(rows, ROUNDS_KILLS).coalesce(1).write.parquet(f"{landing}/{name}")
+        feed = ks.read_kill_stream(spark, landing)
+        hourly = ks.hourly_kill_counts(feed)
+        ks.run_to_log(hourly, f"{run}/hourly/log", f"{run}/hourly/cp")
+        ks.run_scoreboard(feed, f"{run}/scores/log", f"{run}/scores/cp")
+    hours = ks.latest_rows(spark, f"{run}/hourly/log", hourly.schema, ["tournament", "map", "window_start"])
+    assert sum(r.kills for r in hours.collect()) >= 2
+    scores = ks.latest_rows(spark, f"{run}/scores/log", ks.SCOREBOARD, ["game_id", "player", "team"])
+    assert {(r.player, r.kills, r.deaths) for r in scores.collect()} == {("p1", 3, 0), ("v", 0, 3)}
+
+
+def test_sessions_emit_only_what_changed(spark):
+    landing, run = f"{_scratch()}/landing", _scratch()
+    for month in range(4):  # made-up kills 30 days apart
+        spark.createDataFrame([_kill(month, month * 30 * DAY, month * 30 * DAY + 1)], ROUNDS_KILLS) \
+            .coalesce(1).write.parquet(f"{landing}/{month}")
+        stream = ks.kill_sessions(ks.read_kill_stream(spark, landing))
+        ks.run_to_log(stream, f"{run}/log", f"{run}/cp")
+    assert spark.read.parquet(f"{run}/log").count() == 4
+    assert ks.current_sessions(spark, f"{run}/log", stream.schema).count() == 4
