@@ -74,8 +74,9 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> Data
     found = cut_lineage(docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
                         .mapInArrow(cut, f"digest long, doc_id {kind}, text_hash long, start int, end int"))
     place = F.struct("doc_id", "text_hash", "start")
-    firsts = (found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where(~F.col("first").eqNullSafe(F.col("last"))).select("digest", "first"))
+    # Written, so that the join reads plain shuffles and can split a digest that very many texts share.
+    firsts = cut_lineage(found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                         .where(~F.col("first").eqNullSafe(F.col("last"))).select("digest", "first"))
     return (found.join(firsts, "digest").where(~place.eqNullSafe(F.col("first")))
             .select("doc_id", "text_hash", "start", "end", F.col("first.doc_id").alias("first_id")))
 
