@@ -16,7 +16,8 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
-GROUP_BYTES = 4 << 20
+#: Texts hashed together; NumPy needs about forty bytes for each byte of text.
+GROUP_BYTES = 1 << 20
 GROUP_ROWS = 4096
 
 _BLANK = np.zeros(256, bool)
