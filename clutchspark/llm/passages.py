@@ -6,6 +6,11 @@ a minimum number of words, is one passage; its digest is grouped over the whole
 corpus. The earliest occurrence, by doc_id and place, stays; every other one is
 cut from its text. Short phrases that many texts happen to share never reach
 the minimum and stay.
+
+Texts may also share a part of a long sentence, which holds no whole unit. So
+further passages, of just the minimum number of words, start at words chosen by
+content: the least word hash in each window of a few words. Equal runs of words
+choose equal starts wherever they lie.
 """
 
 from __future__ import annotations
@@ -23,13 +28,30 @@ from clutchspark.session import cut_lineage
 #: Words that a passage has at least. A shared passage embedded in running text
 #: loses its first and last unit, so this is well under the length to be found.
 PASSAGE_WORDS = 25
+#: Every window of so many words holds the start of a passage. Texts that share a
+#: run of PASSAGE_WORDS + START_WINDOW - 1 words thus share a passage.
+START_WINDOW = 12
 
 _STOP = np.zeros(256, bool)
 _STOP[[ord(c) for c in ".!?"]] = True
 
 
+def _chosen_starts(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Words with the first least hash of some window that lies in one text."""
+    if len(hashes) < START_WINDOW:
+        return np.zeros(0, np.int64)
+    least = np.lib.stride_tricks.sliding_window_view(hashes, START_WINDOW).argmin(axis=1)
+    window = np.flatnonzero(text[:len(least)] == text[START_WINDOW - 1:])
+    chosen = np.zeros(len(hashes), bool)
+    chosen[window + least[window]] = True
+    return np.flatnonzero(chosen)
+
+
 def _passages(texts: pa.Array, least: int) -> tuple[np.ndarray, ...]:
-    """Digest, text, first and end character of the passage that starts at each unit."""
+    """Digest, text, first and end character of the passages that start at units and at chosen words.
+
+    The last bit of a digest is set for those that start at chosen words.
+    """
     words = hash_words(texts)
     n = len(words.hashes)
     if not n:
@@ -44,17 +66,21 @@ def _passages(texts: pa.Array, least: int) -> tuple[np.ndarray, ...]:
     unit_start = np.concatenate([[0], unit_end[:-1]])
     last = np.searchsorted(unit_end, unit_start + least)
     whole = last < len(unit_end)
-    unit_start, stop = unit_start[whole], unit_end[last[whole]]
-    inside = stop <= words.first[text[unit_start] + 1]
-    unit_start, stop = unit_start[inside], stop[inside]
+    chosen = _chosen_starts(words.hashes, text)
+    start = np.concatenate([unit_start[whole], chosen])
+    stop = np.concatenate([unit_end[last[whole]], chosen + least])
+    by_content = np.arange(len(start)) >= len(start) - len(chosen)
+    inside = stop <= words.first[text[start] + 1]
+    start, stop, by_content = start[inside], stop[inside], by_content[inside]
     bits = max(16, n.bit_length())
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(words.hashes * _powers(BASE, bits)[:n], out=sums[1:])
-    digest = mix((sums[stop] - sums[unit_start]) * _powers(INVERSE, bits)[unit_start])
+    digest = mix((sums[stop] - sums[start]) * _powers(INVERSE, bits)[start])
+    digest = digest & ~np.uint64(1) | by_content.astype(np.uint64)
     characters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
-    of = text[unit_start]
+    of = text[start]
     base = characters[words.text_start[of]]
-    return digest, of, characters[words.start[unit_start]] - base, characters[words.end[stop - 1]] - base
+    return digest, of, characters[words.start[start]] - base, characters[words.end[stop - 1]] - base
 
 
 def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -73,12 +99,17 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> Data
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = cut_lineage(docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
                         .mapInArrow(cut, f"digest long, doc_id {kind}, text_hash long, start int, end int"))
-    place = F.struct("doc_id", "text_hash", "start")
+    place = F.struct("doc_id", "text_hash", "start", "end")
     # Written, so that the join reads plain shuffles and can split a digest that very many texts share.
-    firsts = cut_lineage(found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                         .where(~F.col("first").eqNullSafe(F.col("last"))).select("digest", "first"))
+    firsts = cut_lineage(found.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+                         .where("n > 1").select("digest", "first"))
+    # In words that repeat at once ("ha ha ha"), a passage may overlap the first one, which stays whole.
+    overlaps = ((F.col("digest").bitwiseAND(F.lit(1)) == 1) & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+                & (F.col("text_hash") == F.col("first.text_hash")))
     return (found.join(firsts, "digest").where(~place.eqNullSafe(F.col("first")))
-            .select("doc_id", "text_hash", "start", "end", F.col("first.doc_id").alias("first_id")))
+            .select("doc_id", "text_hash",
+                    F.when(overlaps, F.greatest("start", "first.end")).otherwise(F.col("start")).alias("start"),
+                    "end", F.col("first.doc_id").alias("first_id")))
 
 
 def _merge_and_cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -32,6 +32,29 @@ def test_repeat_inside_one_text(spark):
     assert row.kept_text.split() == (SHARED + " " + SENTENCES[50]).split()
 
 
+def test_run_inside_long_sentences(spark):
+    """Made-up texts of one sentence each, which share 51 words in their middle."""
+    def words(name, n):
+        return [f"{name}n{i}" for i in range(n)]
+    rows = []
+    for k in range(60):
+        shared = words(f"shared{k}", 51)
+        rows += [(2 * k + i, " ".join(words(f"a{k}x{i}", 30 + k) + shared + words(f"b{k}x{i}", 30))) for i in range(2)]
+    texts = dict(rows)
+    for r in cut(spark, rows):
+        if r.doc_id % 2 == 0:
+            assert r.kept_text == texts[r.doc_id]
+            continue
+        (span,) = r.removed
+        gone = texts[r.doc_id][span.start:span.end].split()
+        assert len(gone) >= 25 and all(w.startswith("shared") for w in gone)
+
+
+def test_one_word_repeated_keeps_a_passage(spark):
+    (row,) = cut(spark, [(1, "ha " * 60)])
+    assert row.kept_text.split() == ["ha"] * 25
+
+
 def test_repeated_rows_and_empty_table(spark):
     assert [r.kept_text for r in cut(spark, [(1, SHARED), (1, SHARED)])] == [SHARED, SHARED]
     assert cut(spark, []) == []
