@@ -47,11 +47,12 @@ SKETCH_SLACK = 3.5
 _ARROW_TEXT = pa.large_string()
 
 
-def runs_for(recall: float, splits: int = FIRST_SPLITS) -> int:
+def runs_for(recall: float, splits: int = MOST_SPLITS) -> int:
     """Runs after which a pair just at the threshold has met with probability ``recall``.
 
     The coordinates on which such a pair is kept together form a branching
-    process with one child on average.
+    process with one child on average. Every split can part a pair, so the runs
+    are those for a pair whose buckets stay large up to the last split.
     """
     apart = 0.0
     for _ in range(splits):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from clutchspark.llm import jaccard_join
 from clutchspark.llm.jaccard_join import near_duplicate_classes
 
 
@@ -63,5 +64,16 @@ def test_large_group_and_repeated_rows(spark):
     assert {(r.class_id, r.n_links) for r in found} == {(0, 1300)}
 
 
+def test_recall_holds_in_buckets_split_to_the_end(spark, monkeypatch):
+    """Pairs just at the threshold, when every bucket counts as large."""
+    monkeypatch.setattr(jaccard_join, "BUCKET_ROWS", 1)
+    rows = []
+    for k in range(1000):
+        shared = [f"s{k}x{i}" for i in range(80)]
+        rows += [(2 * k + side, " ".join(shared + [f"own{k}x{side}x{i}" for i in range(10)])) for side in range(2)]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), ngram=1).collect()
+    assert sum(r.n_links == 1 for r in found) >= 0.985 * len(rows)
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
