@@ -324,7 +324,7 @@ def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, ngram: int) -> DataFrame:
-    """set_key and items of the texts in ``wanted`` (doc_id)."""
+    """set_key and items of the texts in ``wanted`` (doc_id) and of those without a doc_id."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop, items, text, keys in _sets(batch["text"], ngram):
@@ -332,8 +332,10 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, ngram: int) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(items.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([_binary(keys), lists], names=["set_key", "items"])
 
+    # Texts without a doc_id are all read; their sets are told apart by set_key.
+    unnamed = docs.where("doc_id is null and text is not null").select("text")
     return (docs.select("doc_id", "text").where(F.col("text").isNotNull())
-            .join(wanted, "doc_id", "left_semi").select("text")
+            .join(wanted, "doc_id", "left_semi").select("text").union(unnamed)
             .mapInArrow(read, "set_key binary, items array<long>"))
 
 
@@ -350,9 +352,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, ngram:
     """
     signed = cut_lineage(_signatures(docs, ngram))
     known = signed.where("set_key is not null")
-    sets = known.groupBy("set_key").agg(F.min(F.struct("doc_id", "hashes")).alias("first"),
+    # A row without a doc_id stands for its copies only if none has one.
+    sets = known.groupBy("set_key").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "hashes")).alias("first"),
                                         F.count(F.lit(1)).alias("n_copies"))
-    sets = cut_lineage(sets.select("set_key", "n_copies", "first.*"))
+    sets = cut_lineage(sets.select("set_key", "n_copies", "first.doc_id", "first.hashes"))
     groups = connected_components(_candidates(sets.select("set_key", "hashes"), threshold, recall))
     groups = cut_lineage(groups.select(F.col("node").alias("set_key"), F.xxhash64("root").alias("path")))
     sizes = groups.groupBy("path").agg(F.count(F.lit(1)).alias("n"))

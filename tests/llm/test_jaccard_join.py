@@ -75,5 +75,14 @@ def test_recall_holds_in_buckets_split_to_the_end(spark, monkeypatch):
     assert sum(r.n_links == 1 for r in found) >= 0.985 * len(rows)
 
 
+def test_rows_without_an_id(spark):
+    """They join their copies and near copies, also when no copy has an id."""
+    words = [[f"{name}{k}" for k in range(100)] for name in "ab"]
+    near = " ".join(words[1][:-1] + ["other"])
+    rows = [(7, " ".join(words[0])), (None, " ".join(words[0])), (5, " ".join(words[0])), (None, " ".join(words[1])), (9, near)]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.class_id, r.n_links) for r in found) == [(0, 5, 2), (0, 9, 1), (5, 5, 2), (7, 5, 2), (9, 9, 1)]
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
