@@ -21,6 +21,18 @@ MIN_SCORE = 0.5
 #: Characters before a span in which context words count.
 CONTEXT_CHARS = 30
 
+#: Countries by the length of their account numbers (IBAN).
+_ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+#: The country fixes where a number ends, also when capitals or digits follow after a space.
+_ACCOUNT = (r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
+    rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _ACCOUNT_LENGTHS.items()) + r")(?![A-Za-z0-9])")
+
 _PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 
 
@@ -56,7 +68,7 @@ def _card(match: Column) -> Column:
 
 def _account(match: Column) -> Column:
     compact = F.replace(match, F.lit(" "), F.lit(""))
-    return F.when(F.length(compact).between(15, 34), mod97(compact)).otherwise(False)
+    return mod97(compact)
 
 
 @dataclass(frozen=True)
@@ -81,7 +93,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "", check=_card, score=0.7, context=r"(?i)card|visa|credit", boost=0.3),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+",
          check=lambda m: F.length(_digits(m)).between(9, 15), score=0.7, context=r"(?i)phone|tel|call|fax", boost=0.3),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "", check=_account,
+    Kind("iban", _ACCOUNT, "", check=_account,
          score=0.6, context=r"(?i)iban|account|konto|compte|cuenta", boost=0.4, base=False),
     Kind("secret", r"(?<![A-Za-z0-9])[A-Fa-f0-9]{32,128}+(?![A-Za-z0-9])", "",
          score=0.3, context=r"(?i)token|secret|password|api.?key", boost=0.6, base=False),

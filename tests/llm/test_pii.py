@@ -58,3 +58,15 @@ def test_account_needs_its_checksum(spark):
     found = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert "iban:5:32" in found[1] and "iban" not in found[2]
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_account_before_capitals_and_digits(spark):
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606",
+               "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    after = ["", " Please pay", " BITTE ZAHLEN", " 12 Euro", " A", ", BIC", " DE89 3704 0044 0532 0130 00"]
+    rows = [(i, f"Konto {n}{a}") for i, (n, a) in enumerate((n, a) for n in numbers for a in after)]
+    found = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        number = numbers[i // len(after)]
+        assert f"iban:6:{6 + len(number)}" in found[i].split(","), text
+        assert found[i].count("iban") == 1 + (i % len(after) == len(after) - 1), text
