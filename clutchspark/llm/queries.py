@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clutchspark.llm import decontamination, jaccard_join, language, mixing, passages, pii, quality, sharding, token_store
+from clutchspark.llm import (
+    decontamination, jaccard_join, language, line_runs, mixing, passages, pii, quality, sharding, token_store)
 from clutchspark.session import new_run_dir
 
 
@@ -74,3 +75,9 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return passages.remove_repeated_passages(_table(spark, base_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines dropped from each document because an earlier one has them, and a digest of what is left."""
+    left = line_runs.drop_repeated_lines(_table(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
