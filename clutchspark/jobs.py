@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clutchspark.operators.dedupe import one_per_key
-from clutchspark.plans import awards, kills, lineups, maps, models, players, ratings, records, report, teams, trends
-from clutchspark.session import new_run_dir
+from clutchspark.plans import (
+    agents, awards, form, impact, kills, lineups, maps, models, players, ratings, records, report, sorted_report,
+    summaries, teams, trends)
+from clutchspark.session import cut_lineage, new_run_dir
 from clutchspark.sources import kill_table
+from clutchspark.sources.schemas import SEASON_SCHEMAS
 from clutchspark.streaming import kill_stream
 from clutchspark.sources.tables import load_report, load_season, load_table, table_path
 
@@ -249,6 +252,43 @@ def map_veto_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     return lineups.map_veto_patterns(spark.read.parquet(table_path(base_dir, "map_vetoes")))
 
 
+def winning_agent_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sets of two to four agents: how often they win, and more than each alone."""
+    return agents.winning_agent_sets(_t(spark, base_dir, "overview"), _t(spark, base_dir, "maps_scores"))
+
+
+def agent_popularity_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which an agent's share of picks changed lastingly."""
+    return agents.agent_popularity_shifts(_t(spark, base_dir, "overview"), _t(spark, base_dir, "maps_scores"))
+
+
+# Players map by map
+
+def player_form_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kill-death ratio and combat score over each player's latest ten maps, after every map."""
+    return form.player_form_timeline(_t(spark, base_dir, "overview"), _t(spark, base_dir, "maps_scores"))
+
+
+def player_impact_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rounds per map that each player is worth, allowing for teammates and opponents."""
+    return impact.player_impact_ratings(_t(spark, base_dir, "overview"), _t(spark, base_dir, "maps_scores"))
+
+
+def match_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One sheet per series: result, maps in playing order and top players."""
+    return form.match_sheets(
+        _series(spark, base_dir, "tournament", "match_name", "team_a_score", "team_b_score", "match_result"),
+        _t(spark, base_dir, "maps_scores"), _t(spark, base_dir, "rounds_kills"))
+
+
+def player_stats_reconciliation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare reported kills and deaths with the kill events; write what disagrees to ``<out_dir>/disagreements``."""
+    out_dir = out_dir or new_run_dir(spark, "player_stats_reconciliation")
+    checked = cut_lineage(form.player_stats_reconciliation(_t(spark, base_dir, "overview"), _t(spark, base_dir, "rounds_kills")))
+    checked.where("status <> 'agrees'").write.mode("overwrite").parquet(f"{out_dir}/disagreements")
+    return checked
+
+
 # Kill events
 
 def _kills(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
@@ -337,6 +377,36 @@ def export_results_csv(spark: SparkSession, base_dir: str, out_dir: str | None =
     return report.export_results_csv(spark, load_season(spark, base_dir), out_dir)
 
 
+def sorted_season_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ten leaderboards as sorted CSV lines and return them with their numbers."""
+    out_dir = out_dir or f"{new_run_dir(spark, 'sorted_report')}/lines"
+    needed = {t for name in sorted_report.SORT_KEYS for t in report.SEASON_ANALYSES[name][1]}
+    return sorted_report.sorted_season_report(spark, load_season(spark, base_dir, sorted(needed)), out_dir)
+
+
+def _built(spark: SparkSession, base_dir: str, build, name: str, out_dir: str | None) -> DataFrame:
+    """Write a summary table as ``<out_dir>/<name>.parquet`` in its declared layout and read it back.
+
+    Every analysis that takes a season folder can read it there; columns that
+    the per-map rows do not tell are null.
+    """
+    path = table_path(out_dir or new_run_dir(spark, "summaries"), name)
+    built = build(_t(spark, base_dir, "overview"), _t(spark, base_dir, "maps_scores"))
+    built.select([(F.col(f.name) if f.name in built.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                  for f in SEASON_SCHEMAS[name]]).write.mode("overwrite").parquet(path)
+    return _t(spark, path.rsplit("/", 1)[0], name).select([F.col(c).cast(t).alias(c) for c, t in built.dtypes])
+
+
+def build_player_stats_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the player statistics of the season, summary rows included, from the per-map rows."""
+    return _built(spark, base_dir, summaries.player_stats, "players_stats", out_dir)
+
+
+def build_agent_pick_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the table of picked agents, summary rows included, from the games played."""
+    return _built(spark, base_dir, summaries.agent_picks, "teams_picked_agents", out_dir)
+
+
 # Streams over the kill feed
 
 def _stream_to_log(spark: SparkSession, base_dir: str, build, purpose: str, run_dir: str | None):
