@@ -215,7 +215,7 @@ def series_score_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def player_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.player_transfers(_t(spark, base_dir, "overview"), _games(spark, base_dir))
+    return records.player_transfers(_t(spark, base_dir, "overview"), _t(spark, base_dir, "maps_scores"))
 
 
 def tournament_rosters(spark: SparkSession, base_dir: str) -> DataFrame:

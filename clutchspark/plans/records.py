@@ -220,30 +220,30 @@ WHERE team_a_score IS NULL OR team_b_score IS NULL OR team_a_score <> maps_won_a
 """
 
 
-def player_transfers(overview: DataFrame, games: DataFrame) -> DataFrame:
+def player_transfers(overview: DataFrame, maps_scores: DataFrame) -> DataFrame:
     """Players seen with two or more teams, with maps and dates per team.
 
-    Only overview rows whose game appears in ``games`` count. The per-team rows
+    Only overview rows whose game_id appears in ``maps_scores`` count; where
+    that has several times for it, all of them do. The per-team rows
     are small (one per player and team), so the "two or more teams" test is a
     window over them rather than a second pass over the raw rows.
     """
-    played = (overview.select("game_id", "player", "team")
-              .join(games.select("game_id", "played_at"), "game_id", "inner"))
+    times = maps_scores.groupBy("game_id").agg(F.min("played_at").alias("first"), F.max("played_at").alias("last"))
+    played = overview.select("game_id", "player", "team").join(times, "game_id")
     per_team = (played.groupBy("player", "team")
                 .agg(F.count_distinct("game_id").alias("maps"),
-                     F.min("played_at").alias("first_played"),
-                     F.max("played_at").alias("last_played")))
+                     F.min("first").alias("first_played"),
+                     F.max("last").alias("last_played")))
     teams_seen = F.count(F.lit(1)).over(Window.partitionBy("player"))
     return (per_team.withColumn("teams_seen", teams_seen).where(F.col("teams_seen") >= 2)
             .select("player", "team", "maps", "first_played", "last_played"))
 
 
-PLAYER_TRANSFERS_SQL = f"""
-WITH g AS ({ONE_PER_GAME_SQL}),
-p AS (
+PLAYER_TRANSFERS_SQL = """
+WITH p AS (
   SELECT o.player, o.team, count(DISTINCT o.game_id) AS maps, min(g.played_at) AS first_played,
          max(g.played_at) AS last_played
-  FROM overview o JOIN g ON o.game_id = g.game_id GROUP BY o.player, o.team)
+  FROM overview o JOIN maps_scores g ON o.game_id = g.game_id GROUP BY o.player, o.team)
 SELECT player, team, maps, first_played, last_played FROM (
   SELECT *, count(*) OVER (PARTITION BY player) AS n FROM p) WHERE n >= 2
 """

@@ -2,7 +2,7 @@
 
 A table kept by :func:`upsert_kill_feed` is a folder of finished Parquet tables::
 
-    batches/<day>/            valid deliveries of one ingestion day
+    batches/<name>/           valid deliveries of one batch
     versions/<n>/kills/       all kills merged so far, by ``kill_date``
     versions/<n>/merged/      names of the batches in it, written last
 
@@ -80,11 +80,16 @@ def merge_kill_batch(spark: SparkSession, target: str, batch: DataFrame, name: s
     """Add one batch of raw deliveries to the table at ``target``.
 
     A new kill_id is inserted; an existing one is replaced only by an earlier
-    delivery. A batch of the same ``name`` is replaced.
+    delivery. Adding a batch again changes nothing, and one that has grown
+    since adds what is new, also if a version already holds its ``name``.
     """
+    _, merged = _last_version(spark, target)
+    _store_batch(target, batch, f"{name}-{uuid.uuid4().hex}" if name in merged else name or uuid.uuid4().hex)
+
+
+def _store_batch(target: str, batch: DataFrame, name: str) -> None:
     valid, _ = split_valid(batch)
-    (earliest_deliveries(valid).write.mode("overwrite")
-     .parquet(f"{target}/batches/{name or uuid.uuid4().hex}"))
+    earliest_deliveries(valid).write.mode("overwrite").parquet(f"{target}/batches/{name}")
 
 
 def current_kills(spark: SparkSession, target: str) -> DataFrame:
@@ -113,34 +118,35 @@ def write_version(spark: SparkSession, target: str) -> None:
 
 
 def batch_days(rounds_kills: DataFrame) -> list:
-    """The UTC ingestion days present in the feed, oldest first.
+    """The UTC ingestion days present in the feed with their number of deliveries, oldest first.
 
-    This is one date per day of deliveries, a short list whatever the volume.
+    This is one row per day, a short list whatever the volume.
     """
-    days = (rounds_kills.select(utc_date("ingested_at").alias("day")).distinct()
+    days = (rounds_kills.groupBy(utc_date("ingested_at").alias("day")).agg(F.count(F.lit(1)).alias("deliveries"))
             .orderBy(F.asc_nulls_last("day")).collect())
-    return [r.day for r in days]
+    return [(r.day, r.deliveries) for r in days]
 
 
 def upsert_kill_feed(spark: SparkSession, rounds_kills: DataFrame, target: str,
                      stop_after: int | None = None) -> DataFrame:
     """Merge the feed into ``target`` one ingestion day at a time, oldest first.
 
-    Days stored by an earlier run are skipped. The days added are merged into
-    a new version once, at the end. ``stop_after`` ends the run after that many
-    days, before that merge. Returns the table as it stands.
+    Days stored by an earlier run are skipped, unless the feed has received
+    more deliveries of that day since. The days added are merged into a new
+    version once, at the end. ``stop_after`` ends the run after that many days,
+    before that merge. Returns the table as it stands.
     """
     _, merged = _last_version(spark, target)
     stored = merged.union(_names(spark, f"{target}/batches", "_SUCCESS"))
     added = 0
-    for day in batch_days(rounds_kills):
-        name = "undated" if day is None else day.isoformat()
+    for day, deliveries in batch_days(rounds_kills):
+        name = f"{'undated' if day is None else day.isoformat()}-{deliveries}"
         if name in stored:
             continue
         if added == stop_after:
             return current_kills(spark, target)
         in_day = F.col("ingested_at").isNull() if day is None else in_utc_day("ingested_at", day)
-        merge_kill_batch(spark, target, rounds_kills.where(in_day), name)
+        _store_batch(target, rounds_kills.where(in_day), name)
         added += 1
     write_version(spark, target)
     return current_kills(spark, target)

@@ -66,9 +66,10 @@ def hourly_kill_counts(kills: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 
 def _unique_kills(kills: DataFrame, lateness: str) -> DataFrame:
+    """Each kill once. A kill_id used for another player or time is another kill."""
     return (kills.where(F.col("kill_id").isNotNull() & F.col("kill_time").isNotNull())
             .withWatermark("kill_time", lateness)
-            .dropDuplicatesWithinWatermark(["kill_id"]))
+            .dropDuplicates(["kill_id", "eliminator", "eliminator_team", "kill_time"]))
 
 
 DELIVERIES = (StructType().add("game_id", "long").add("kill_id", "long").add("kill_time", "timestamp")
@@ -262,8 +263,8 @@ FROM r GROUP BY game_id, player, team
 
 KILL_STREAM_SESSIONS_SQL = """
 WITH k AS (
-  SELECT DISTINCT ON (kill_id) * FROM rounds_kills
-  WHERE kill_id IS NOT NULL AND kill_time IS NOT NULL ORDER BY kill_id, ingested_at),
+  SELECT DISTINCT kill_id, eliminator, eliminator_team, kill_time FROM rounds_kills
+  WHERE kill_id IS NOT NULL AND kill_time IS NOT NULL),
 g AS (
   SELECT eliminator AS player, eliminator_team AS team, kill_time,
          CASE WHEN lag(kill_time) OVER w IS NULL

@@ -90,6 +90,22 @@ def test_upsert_resumes_and_converges(spark):
         assert spark_rows(kill_table.current_kills(spark, target)) == expected
 
 
+def test_upsert_completes_a_day_that_was_merged_early(spark):
+    d = dt.datetime
+    target = f"{_scratch()}/kills"
+    morning = [_kill(1, d(2026, 3, 5, 8), "2k"), _kill(2, d(2026, 3, 5, 9))]
+    evening = [_kill(3, d(2026, 3, 5, 21)), _kill(1, d(2026, 3, 5, 7), "3k")]
+    kill_table.upsert_kill_feed(spark, _feed(spark, morning), target)
+    for _ in range(2):
+        found = kill_table.upsert_kill_feed(spark, _feed(spark, morning + evening), target)
+        assert spark_rows(found) == spark_rows(kills.clean_kills(_feed(spark, morning + evening)))
+    # A batch that has grown keeps its name.
+    for rows in (morning, morning + [_kill(4, d(2026, 3, 5, 22))]):
+        kill_table.merge_kill_batch(spark, target, _feed(spark, rows), "by hand")
+        kill_table.write_version(spark, target)
+    assert sorted(r.kill_id for r in kill_table.current_kills(spark, target).collect()) == [1, 2, 3, 4]
+
+
 def test_upsert_replaces_only_with_earlier_delivery(spark):
     d = dt.datetime
     target = f"{_scratch()}/kills"

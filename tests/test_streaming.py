@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from clutchspark import jobs
@@ -26,8 +27,10 @@ def test_scoreboard_matches_reference_sql(spark, sf001):
     assert_same(jobs.live_match_scoreboard(spark, sf001), duck(sf001), ks.LIVE_MATCH_SCOREBOARD_SQL)
 
 
-def test_sessions_match_reference_sql(spark, sf001):
-    assert_same(jobs.kill_stream_sessions(spark, sf001), duck(sf001), ks.KILL_STREAM_SESSIONS_SQL)
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_sessions_match_reference_sql(spark, folder, request):
+    base_dir = request.getfixturevalue(folder)
+    assert_same(jobs.kill_stream_sessions(spark, base_dir), duck(base_dir), ks.KILL_STREAM_SESSIONS_SQL)
 
 
 def _land_by_day(spark, feed, folder, days):
