@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clutchspark.llm.words import BASE, INVERSE, _powers, hash_words, mix, text_groups
-from clutchspark.session import cut_lineage
+from clutchspark.session import cut_lineage, remove_written
 
 #: Words that a passage has at least. A shared passage embedded in running text
 #: loses its first and last unit, so this is well under the length to be found.
@@ -31,6 +31,9 @@ PASSAGE_WORDS = 25
 #: Every window of so many words holds the start of a passage. Texts that share a
 #: run of PASSAGE_WORDS + START_WINDOW - 1 words thus share a passage.
 START_WINDOW = 12
+#: Size of the filter for repeated digests (8 MB). Once a corpus has far more of
+#: them, more passages pass it and are shuffled, but the result stays the same.
+FILTER_BITS = 26
 
 _STOP = np.zeros(256, bool)
 _STOP[[ord(c) for c in ".!?"]] = True
@@ -83,26 +86,58 @@ def _passages(texts: pa.Array, least: int) -> tuple[np.ndarray, ...]:
     return digest, of, characters[words.start[start]] - base, characters[words.end[stop - 1]] - base
 
 
-def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
-    """doc_id, text_hash, start, end (characters) and first_id for each repeat of an earlier passage."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _may_repeat(digests: DataFrame) -> np.ndarray:
+    """Bits, one for every value of a digest's first FILTER_BITS bits, set if one of ``digests`` begins with it."""
+    slot = F.shiftrightunsigned("digest", 64 - FILTER_BITS)
+    words = digests.groupBy(F.shiftright(slot, 6).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))).alias("bits")).toArrow()
+    bits = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS, written: list[str] | None = None) -> DataFrame:
+    """doc_id, text_hash, start, end (characters) and first_id for each repeat of an earlier passage.
+
+    Most passages occur once. So the texts are cut twice: first for the bare
+    digests, to find those that occur again, then for the places of these. The
+    paths of the tables that the result reads are added to ``written``.
+    """
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch["text"].cast(pa.large_string())
+            for start, stop in text_groups(column):
+                digest = _passages(column.slice(start, stop - start), least_words)[0]
+                yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64))], names=["digest"])
+
+    once: list[str] = []
+    again = cut_lineage(texts.select("text").mapInArrow(digests, "digest long").groupBy("digest")
+                        .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest"), once)
+    may_repeat = _may_repeat(again)
+    remove_written(docs.sparkSession, once)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].cast(pa.large_string())
-            for start, stop in text_groups(texts):
-                digest, of, first, end = _passages(texts.slice(start, stop - start), least_words)
-                at = pa.array(of + start)
+            column = batch["text"].cast(pa.large_string())
+            for start, stop in text_groups(column):
+                digest, of, first, end = _passages(column.slice(start, stop - start), least_words)
+                slot = digest >> np.uint64(64 - FILTER_BITS)
+                kept = np.flatnonzero(may_repeat[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+                at = pa.array(of[kept] + start)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(digest.view(np.int64)), batch["doc_id"].take(at), batch["text_hash"].take(at),
-                     pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32))],
+                    [pa.array(digest[kept].view(np.int64)), batch["doc_id"].take(at), batch["text_hash"].take(at),
+                     pa.array(first[kept].astype(np.int32)), pa.array(end[kept].astype(np.int32))],
                     names=["digest", "doc_id", "text_hash", "start", "end"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = cut_lineage(docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-                        .mapInArrow(cut, f"digest long, doc_id {kind}, text_hash long, start int, end int"))
+    found = cut_lineage(texts.mapInArrow(places, f"digest long, doc_id {kind}, text_hash long, start int, end int"), written)
     place = F.struct("doc_id", "text_hash", "start", "end")
     # Written, so that the join reads plain shuffles and can split a digest that very many texts share.
+    # Passages that only look like repeated ones to the filter are dropped here.
     firsts = cut_lineage(found.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-                         .where("n > 1").select("digest", "first"))
+                         .where("n > 1").select("digest", "first"), written)
     # In words that repeat at once ("ha ha ha"), a passage may overlap the first one, which stays whole.
     overlaps = ((F.col("digest").bitwiseAND(F.lit(1)) == 1) & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
                 & (F.col("text_hash") == F.col("first.text_hash")))
@@ -135,15 +170,18 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS)
     """Cut every passage from ``docs`` (doc_id, text) that an earlier document or place has.
 
     Returns doc_id, kept_text, removed (start and end in characters of the
-    original text, and the id of the document that keeps the passage) and
-    n_removed, the characters cut. A null text stays null and an empty one
+    original text, and the id of the document that keeps the passage; where
+    passages of several documents meet, that of the first) and n_removed, the
+    characters cut. A null text stays null and an empty one
     empty; rows equal in doc_id and text count as one document and are cut
     alike. Other columns are ignored.
     """
-    repeats = repeated_passages(docs, least_words)
+    written: list[str] = []
+    repeats = repeated_passages(docs, least_words, written)
     spans = repeats.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(
         "start", "end", F.col("first_id").cast("string").alias("first_id"))).alias("spans"))
-    spans = spans.select(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"), "spans")
+    spans = cut_lineage(spans.select(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"), "spans"))
+    remove_written(docs.sparkSession, written)
 
     @F.arrow_udf("struct<kept_text:string,removed:array<struct<start:int,end:int,first_id:string>>>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:

@@ -58,3 +58,31 @@ def test_one_word_repeated_keeps_a_passage(spark):
 def test_repeated_rows_and_empty_table(spark):
     assert [r.kept_text for r in cut(spark, [(1, SHARED), (1, SHARED)])] == [SHARED, SHARED]
     assert cut(spark, []) == []
+
+
+def test_equals_a_comparison_of_all_runs(spark):
+    """Of made-up texts of few words, a word stays unless a run of words around it is found earlier."""
+    import random
+
+    draw, least = random.Random(4), 4
+    words = [f"w{k}" for k in range(12)]
+    blocks = [[draw.choice(words) for _ in range(40)] for _ in range(5)]
+    rows = []
+    for k in range(40):
+        own = [f"own{k}x{i}" for i in range(60)]
+        a, b = sorted(draw.sample(range(41), 2))
+        rows.append((k, " ".join(own[:30] + draw.choice(blocks)[a:b] + own[30:])))
+    found = {r.doc_id: r.kept_text.split() for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), least).collect()}
+    seen = set()
+    for doc_id, text in rows:
+        said = text.split()
+        runs = [tuple(said[i:i + least]) for i in range(len(said) - least + 1)]
+        repeated = {j for i, run in enumerate(runs) if run in seen or run in runs[:i] for j in range(i, i + least)}
+        gone = len(said) - len(found[doc_id])
+        # Nothing goes that no earlier run holds, and of a long shared run at most the ends stay.
+        assert gone <= len(repeated)
+        assert [w for w in found[doc_id] if w.startswith("own")] == [w for w in said if w.startswith("own")]
+        longest = max((len(r) for r in "".join("x" if i in repeated else " " for i in range(len(said))).split()), default=0)
+        if longest >= 2 * 12 + least:
+            assert gone > 0
+        seen.update(runs)
