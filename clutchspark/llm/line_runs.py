@@ -126,9 +126,10 @@ def drop_seen_lines(batch: DataFrame, seen: SeenLines, least: int = LEAST_CHARAC
                                         gaps.alias("gaps"), F.size("places").alias("n_dropped")))
     remove_written(batch.sparkSession, written)
     n_lines = F.size("lines")
+    # Merged whatever the size: packed gaps take far more memory than their files let Spark expect.
     stretches = F.transform("gaps", lambda g: F.slice(
         "lines", g["after"] + 2, F.coalesce(g["before"], n_lines) - g["after"] - 1))
-    return (docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_hash") == F.col("of_text")), "left")
+    return (docs.join(dropped.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_hash") == F.col("of_text")), "left")
             .select("doc_id", F.array_join(F.when(F.col("gaps").isNull(), F.col("lines")).otherwise(F.flatten(stretches)),
                                            "\n").alias("kept_text"),
                     n_lines.cast("long").alias("n_lines"),
