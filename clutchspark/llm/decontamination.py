@@ -9,6 +9,9 @@ distance over words then decides.
 
 Only windows that share a run of three words with some item are embedded: an
 item within the edit limit always keeps such a run, so nothing is lost.
+
+Items too short for edits to mean anything are found as they are, by a hash of
+all their words.
 """
 
 from __future__ import annotations
@@ -23,22 +26,27 @@ from pyspark.sql import functions as F
 
 from clutchspark.llm.words import BASE, hash_words, mix, ragged, text_groups
 
-#: Shorter items cannot tell a leak from ordinary text and are not searched.
+#: Shorter items, of which an edited copy could be ordinary text, are only found unchanged.
 MIN_WORDS = 8
 #: Edited words allowed for each word of an item.
 EDIT_SHARE = 0.2
 RUN = 3
-#: Walks, and places sampled from each; together they find 99 % of windows at the edit limit.
-WALKS, PLACES = 24, 2
+#: Places sampled from each walk.
+PLACES = 2
 #: Items searched in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 
 
-def _runs(hashes: np.ndarray) -> np.ndarray:
-    """Hash of the three words from each position (the last two are cut)."""
-    n = max(0, len(hashes) - RUN + 1)
+def walks_for(length: np.ndarray) -> np.ndarray:
+    """Walks that together find 99 % of windows at the edit limit; long windows differ in more places."""
+    return np.maximum(24, np.ceil(0.3 * length)).astype(np.int64)
+
+
+def _runs(hashes: np.ndarray, size: int = RUN) -> np.ndarray:
+    """Hash of the ``size`` words from each position that has so many."""
+    n = max(0, len(hashes) - size + 1)
     value = np.zeros(n, np.uint64)
-    for k in range(RUN):
+    for k in range(size):
         value = value * np.uint64(BASE) + hashes[k:k + n]
     return mix(value)
 
@@ -61,7 +69,7 @@ def walk_signatures(words: np.ndarray, start: np.ndarray, length: np.ndarray, li
         for k in range(PLACES):
             here = places[k] == step
             result[here] = mix(result[here] + symbol[here] * np.uint64(2 * k + 3))
-        pointer += (mix(symbol + np.uint64(step * WALKS + walk)) >> np.uint64(63)).astype(np.int64)
+        pointer += (mix(symbol + np.uint64((step << 20) + walk)) >> np.uint64(63)).astype(np.int64)
     return mix(result + np.uint64(walk))
 
 
@@ -88,6 +96,7 @@ class ItemIndex:
     run_places: np.ndarray
     signatures: np.ndarray  # sorted; with the item each belongs to
     signed_item: np.ndarray
+    short: dict[int, tuple[np.ndarray, list]]  # by number of words: sorted hashes of whole items, and the items
 
     @staticmethod
     def build(ids: list, texts: list[str | None]) -> ItemIndex:
@@ -100,15 +109,36 @@ class ItemIndex:
         item = np.repeat(np.arange(len(enough)), lengths - RUN + 1)
         runs = _runs(words)[first[item] + offsets] if len(item) else np.zeros(0, np.uint64)
         table = np.unique(np.stack([runs.view(np.int64), lengths[item], offsets], axis=1), axis=0)
-        signed = [walk_signatures(words, first[:-1], lengths, first[1:], w) for w in range(WALKS)]
+        signed, signed_item = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for walk in range(walks_for(lengths).max(initial=0)):
+            of = np.flatnonzero(walks_for(lengths) > walk)
+            signed.append(walk_signatures(words, first[of], lengths[of], first[of + 1], walk))
+            signed_item.append(of)
         signed = np.concatenate(signed)
         order = np.argsort(signed, kind="stable")
+        short = {}
+        for size in np.unique(found.counts[(found.counts > 0) & (found.counts < MIN_WORDS)]).tolist():
+            of = np.flatnonzero(found.counts == size)
+            whole = _runs(found.hashes, size)[found.first[of]]
+            short[size] = np.sort(whole), of[np.argsort(whole, kind="stable")]
         return ItemIndex([ids[i] for i in enough], words, first, table[:, 0], table[:, 1:], signed[order],
-                         np.tile(np.arange(len(enough)), WALKS)[order])
+                         np.concatenate(signed_item)[order], {n: (h, [ids[i] for i in of]) for n, (h, of) in short.items()})
+
+    def _find_short(self, hashes: np.ndarray, first: np.ndarray, leaks: list[list[dict]]) -> None:
+        for size, (whole, ids) in self.short.items():
+            runs = _runs(hashes, size)
+            low, high = (np.searchsorted(whole, runs, side=side) for side in ("left", "right"))
+            for at in np.flatnonzero(high > low).tolist():
+                text = int(np.searchsorted(first, at, side="right")) - 1
+                if at + size <= first[text + 1]:
+                    begin = int(at - first[text])
+                    leaks[text] += [{"item_id": ids[k], "first_word": begin, "end_word": begin + size, "edits": 0}
+                                    for k in range(low[at], high[at])]
 
     def search(self, hashes: np.ndarray, first: np.ndarray) -> list[list[dict]]:
         """Leaks in each text: item, first word, end word and edits."""
         leaks: list[list[dict]] = [[] for _ in range(len(first) - 1)]
+        self._find_short(hashes, first, leaks)
         if not len(self.ids) or len(hashes) < RUN:
             return leaks
         runs = _runs(hashes).view(np.int64)
@@ -127,7 +157,10 @@ class ItemIndex:
         windows = np.unique(windows, axis=0)
         text, start, length = windows.T
         candidates = []
-        for walk in range(WALKS):
+        walks = walks_for(length)
+        for walk in range(walks.max()):
+            if walk and (more := walks > walk).sum() < len(walks):
+                text, start, length, walks = text[more], start[more], length[more], walks[more]
             signed = walk_signatures(hashes, start, length, first[text + 1], walk)
             low = np.searchsorted(self.signatures, signed)
             many = np.searchsorted(self.signatures, signed, side="right") - low
@@ -194,8 +227,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns
     doc_id, item_id, first_word and end_word (counted from 0 in the document,
     end exclusive) and edits (changed words). An item is found when at most a
-    fifth of its words are edited; items under eight words, null and empty
-    texts match nothing. Repeated rows are searched alike; without documents or
+    fifth of its words are edited, one of under eight words only unchanged;
+    null and empty texts match nothing. Item ids are whole numbers. Repeated rows are searched alike; without documents or
     items the result is empty; other columns are ignored.
     """
     found = None

@@ -33,7 +33,7 @@ def test_equals_brute_force(spark):
             words[at:at] = leak
         texts.append((k, words))
     expected = {(d, i) for d, words in texts for i, item in items
-                if len(item) >= MIN_WORDS and edits_inside(item, words) <= int(EDIT_SHARE * len(item))}
+                if edits_inside(item, words) <= (int(EDIT_SHARE * len(item)) if len(item) >= MIN_WORDS else 0)}
     odd = [(900, None, "x"), (901, "", "x"), (902, " ".join(vocabulary * 20), "x")]
     docs = spark.createDataFrame([(d, " ".join(w), "x") for d, w in texts] + odd, "doc_id long, text string, leak string")
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items] + [(98, None), (99, "")],
@@ -45,6 +45,26 @@ def test_equals_brute_force(spark):
     assert kept == {d for d, *_ in docs.collect()} - {d for d, _ in found}
 
 
+def test_items_of_any_length_at_the_edit_limit(spark):
+    """Made-up items, each copied with as many words replaced as is allowed."""
+    draw = random.Random(11)
+    items, texts = [], []
+    for size in (1, 5, 8, 60, 160, 320, 640):
+        for k in range(60):
+            item = [f"s{size}k{k}w{i}" for i in range(size)]
+            copy = list(item)
+            for at in draw.sample(range(size), int(EDIT_SHARE * size) if size >= MIN_WORDS else 0):
+                copy[at] = f"other{draw.random()}"
+            items.append((len(items), " ".join(item)))
+            texts.append((len(texts), " ".join(["before"] * 30 + copy + ["after"] * 30), size))
+    found = {(r.doc_id, r.item_id) for r in find_leaks(
+        spark.createDataFrame(texts, "doc_id long, text string, size int").repartition(8),
+        spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert all(d == i for d, i in found)
+    for size in {t[2] for t in texts}:
+        assert sum((d, d) in found for d, _, s in texts if s == size) >= 0.98 * 60, size
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h i j")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
