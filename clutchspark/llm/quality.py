@@ -20,6 +20,8 @@ STOP_WORDS = (
     "le", "la", "les", "de", "des", "et", "un", "une", "du", "est", "que", "dans", "pour", "qui",
     "el", "los", "las", "y", "en", "una", "por", "para", "se", "del", "no",
 )
+#: Other languages are known by their short words, which are mostly function words too.
+SHORT_WORD = 3
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: Room for a word's position beside part of a hash in one long.
@@ -59,6 +61,12 @@ def _let(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _is_function_word(word: Column) -> Column:
+    """A listed stop word, or a short word with a letter that has two cases."""
+    lower = F.lower(word)
+    return lower.isin(*STOP_WORDS) | ((F.length(word) <= SHORT_WORD) & (lower != F.upper(word)))
+
+
 def _repeated_words(words: Column) -> Column:
     """Words lying in a window of three words that occurs at least twice.
 
@@ -114,7 +122,7 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
         (F.length("text") - F.length(F.replace("text", F.lit("!"), F.lit("")))).cast("long").alias("n_exclamations"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.size(F.filter("words", _is_function_word)).cast("long").alias("n_stop_words"),
         _repeated_words(F.col("words")).cast("long").alias("n_repeat_words")))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)

@@ -51,3 +51,13 @@ def test_rules(spark):
     assert found[1].kept and found[1].broken == []
     assert not found[2].kept and "symbols" in found[2].broken
     assert quality_report(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_prose_in_other_languages(spark):
+    """Made-up Swedish and Russian prose stays, a list of long keywords goes."""
+    draw = random.Random(7)
+    words = {"sv": "och att det är på en hus vatten gammal vägen springer staden", "ru": "и в не на он дом вода старый дорога бежит город вечер",
+             "keys": "keyboard monitor printer scanner router camera speaker charger adapter battery"}
+    rows = [(k, " ".join(draw.choice(words[name].split()) for _ in range(150))) for k, name in enumerate(words)]
+    found = quality_report(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert ["stop_words" in r.broken for r in found] == [False, False, True]
