@@ -18,9 +18,23 @@ from clutchspark.session import cut_lineage
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop texts without a letter and those that fit no single language."""
+    """Drop texts without a letter and those that fit no single language.
+
+    Where no row says its language there is nothing to learn from, and every
+    text with a letter stays.
+    """
     model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.language_of(F.col("text"), model)
     return docs.where(found["score"] >= LEAST_LANGUAGE_SCORE)
 
@@ -28,11 +42,12 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of each class of near duplicates keep the document with the smallest id."""
     classes = jaccard_join.near_duplicate_classes(docs)
+    kept_id, text_hash = _free(docs, "kept_id"), _free(docs, "text_hash")
     first = (classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-             .select(F.col("doc_id").alias("kept_id")).distinct())
-    return (docs.withColumn("text_hash", F.xxhash64("text"))
-            .join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates(["doc_id", "text_hash"]).drop("text_hash"))
+             .select(F.col("doc_id").alias(kept_id)).distinct())
+    return (docs.withColumn(text_hash, F.xxhash64("text"))
+            .join(first, F.col("doc_id").eqNullSafe(F.col(kept_id)), "left_semi")
+            .dropDuplicates(["doc_id", text_hash]).drop(text_hash))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -43,10 +58,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def mix_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Bring the sources near weights that lift small ones; a document used again is repeated."""
     mixed = mixing.mix_sources(docs, mixing.tempered_weights)
-    times = (mixed.where("size > 0").groupBy(F.col("doc_id").alias("mixed_id"))
-             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")).where("times > 0"))
-    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-            .withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns))
+    mixed_id, times = _free(docs, "mixed_id"), _free(docs, "times")
+    uses = (mixed.where("size > 0").groupBy(F.col("doc_id").alias(mixed_id))
+            .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias(times)).where(F.col(times) > 0))
+    return (docs.join(uses, F.col("doc_id").eqNullSafe(F.col(mixed_id)))
+            .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(docs.columns))
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -64,6 +80,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply all stages to ``<base_dir>/documents.parquet``; one row for each document in the token files."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = cut_lineage(stage(spark, docs, base_dir))
