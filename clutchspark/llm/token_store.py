@@ -23,6 +23,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ RULES_PER_ROUND = 2048
 #: A rule must save more than it costs to store.
 MIN_PAIR_COUNT = 8
 #: Words whose ids a worker remembers between batches.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000
 
 _SPACE, _MARK, _LETTER = 1, 2, 3
 _CLASS = np.zeros(256, np.uint8)
@@ -102,6 +103,19 @@ class WordEncoder:
         self.place: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1, np.int64)
+        self.again = np.zeros(0, bool)
+
+    def forget_rare(self) -> None:
+        """Keep only the pieces that came again since they were learned or last kept."""
+        kept = np.flatnonzero(self.again)
+        words = list(self.place)  # in order of their places
+        lengths = np.diff(self.ends)[kept]
+        self.place = dict(zip(map(words.__getitem__, kept.tolist()), range(len(kept))))
+        self.ids = self.ids[ragged(self.ends[kept], lengths)]
+        self.ends = np.concatenate([[0], np.cumsum(lengths)])
+        self.again = np.zeros(len(kept), bool)
+        if len(kept) > CACHED_WORDS // 2:
+            self.forget()
 
     def _learn(self, words: list[str]) -> None:
         coded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -109,9 +123,10 @@ class WordEncoder:
         used, more = int(self.ends[-1]), int(lengths.sum())
         if used + more > len(self.ids):
             self.ids = np.concatenate([self.ids[:used], np.zeros(used + 2 * more, np.uint32)])
-        self.ids[used:used + more] = np.fromiter((i for ids in coded for i in ids), np.uint32, more)
+        self.ids[used:used + more] = np.fromiter(chain.from_iterable(coded), np.uint32, more)
         self.place.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
         self.ends = np.concatenate([self.ends, used + np.cumsum(lengths)])
+        self.again = np.concatenate([self.again, np.zeros(len(words), bool)])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each followed by ``end_id``, and the number per text."""
@@ -119,10 +134,13 @@ class WordEncoder:
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.place) > CACHED_WORDS:
-            self.forget()
-        if new := [w for w in distinct if w not in self.place]:
-            self._learn(new)
-        place = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
+            self.forget_rare()
+        place = np.fromiter(map(self.place.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(place < 0)
+        self.again[place[place >= 0]] = True
+        if len(new):
+            place[new] = len(self.place) + np.arange(len(new))
+            self._learn([distinct[k] for k in new.tolist()])
         word = place[coded.indices.to_numpy()] if len(distinct) else place
         lengths = self.ends[word + 1] - self.ends[word]
         before = np.concatenate([[0], np.cumsum(lengths)])
@@ -149,12 +167,16 @@ def compress(ids: np.ndarray, counts: np.ndarray) -> bytes:
     for _ in range(ROUNDS):
         if len(symbols) < 2:
             break
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        pairs[ends_document[:-1]] = -1
-        ordered = np.sort(pairs)
+        # Sorting takes most of the time, and half as much for pairs of 32 bits.
+        bits = 16 if next_symbol <= 1 << 16 else 32
+        pairs = (symbols[:-1] << bits | symbols[1:]).astype(np.uint32 if bits == 16 else np.uint64)
+        inner = ~ends_document[:-1]
+        ordered = np.sort(pairs[inner])
+        if not len(ordered):
+            break
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         seen = np.diff(np.append(edges, len(ordered)))
-        frequent = np.flatnonzero((seen >= MIN_PAIR_COUNT) & (ordered[edges] >= 0))
+        frequent = np.flatnonzero(seen >= MIN_PAIR_COUNT)
         if not len(frequent):
             break
         if len(frequent) > RULES_PER_ROUND:
@@ -167,7 +189,7 @@ def compress(ids: np.ndarray, counts: np.ndarray) -> bytes:
         rule = table[_slot(pairs)]
         at = np.flatnonzero(rule >= 0)
         rule = rule[at]
-        hit = chosen[rule] == pairs[at]
+        hit = (chosen[rule] == pairs[at]) & inner[at]
         at, rule = at[hit], rule[hit]
         # Of overlapping pairs, every second one from the left is replaced.
         opens = np.flatnonzero(np.diff(at, prepend=-2) != 1)
@@ -179,7 +201,8 @@ def compress(ids: np.ndarray, counts: np.ndarray) -> bytes:
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols, ends_document = symbols[keep], ends_document[keep]
-        rules.append(np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1))
+        chosen = chosen.astype(np.int64)
+        rules.append(np.stack([chosen >> bits, chosen & ((1 << bits) - 1)], axis=1))
         next_symbol += len(chosen)
     table = np.concatenate(rules)
     lengths = np.ones(next_symbol, np.int64)
@@ -196,7 +219,10 @@ def compress(ids: np.ndarray, counts: np.ndarray) -> bytes:
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)
+    """Places in a table of 2**18 rules."""
+    if pairs.dtype == np.uint32:
+        return (pairs * np.uint32(0x9E3779B1)) >> np.uint32(14)
+    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)
 
 
 class Block:
@@ -300,6 +326,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     starts = shards.select("shard", (F.sum("in_shard").over(Window.orderBy("shard")) - F.col("in_shard")).alias("base"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()  # a worker that has written tokens still remembers its words
         for batch in batches:
             for base, doc_ids, data in zip(batch["base"].to_pylist(), batch["doc_ids"], batch["block"]):
                 block = Block(data.as_py())
