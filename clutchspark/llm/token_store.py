@@ -42,7 +42,9 @@ RULES_PER_ROUND = 2048
 #: A rule must save more than it costs to store.
 MIN_PAIR_COUNT = 8
 #: Words whose ids a worker remembers between batches.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 550_000
+#: Pieces that the tokenizer gets at once; its results take far more memory than their ids.
+PIECES = 8192
 
 _SPACE, _MARK, _LETTER = 1, 2, 3
 _CLASS = np.zeros(256, np.uint8)
@@ -110,7 +112,9 @@ class WordEncoder:
         kept = np.flatnonzero(self.again)
         words = list(self.place)  # in order of their places
         lengths = np.diff(self.ends)[kept]
-        self.place = dict(zip(map(words.__getitem__, kept.tolist()), range(len(kept))))
+        words = [words[k] for k in kept.tolist()]
+        self.place = {}  # given back before the new one takes its memory
+        self.place = dict(zip(words, range(len(words))))
         self.ids = self.ids[ragged(self.ends[kept], lengths)]
         self.ends = np.concatenate([[0], np.cumsum(lengths)])
         self.again = np.zeros(len(kept), bool)
@@ -118,6 +122,10 @@ class WordEncoder:
             self.forget()
 
     def _learn(self, words: list[str]) -> None:
+        for start in range(0, len(words), PIECES):
+            self._learn_some(words[start:start + PIECES])
+
+    def _learn_some(self, words: list[str]) -> None:
         coded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         lengths = np.fromiter(map(len, coded), np.int64, len(coded))
         used, more = int(self.ends[-1]), int(lengths.sum())
@@ -126,7 +134,6 @@ class WordEncoder:
         self.ids[used:used + more] = np.fromiter(chain.from_iterable(coded), np.uint32, more)
         self.place.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
         self.ends = np.concatenate([self.ends, used + np.cumsum(lengths)])
-        self.again = np.concatenate([self.again, np.zeros(len(words), bool)])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each followed by ``end_id``, and the number per text."""
@@ -141,6 +148,7 @@ class WordEncoder:
         if len(new):
             place[new] = len(self.place) + np.arange(len(new))
             self._learn([distinct[k] for k in new.tolist()])
+            self.again = np.concatenate([self.again, np.zeros(len(new), bool)])
         word = place[coded.indices.to_numpy()] if len(distinct) else place
         lengths = self.ends[word + 1] - self.ends[word]
         before = np.concatenate([[0], np.cumsum(lengths)])
