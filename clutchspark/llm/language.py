@@ -8,6 +8,7 @@ When two codewords lie almost equally near, the answer is marked ambiguous.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -109,6 +110,36 @@ def _ridge(rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return rows.T @ np.linalg.solve(squares, wanted) if by_row else np.linalg.solve(squares, rows.T @ wanted)
 
 
+def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    """lang and text of at most ``per_language`` rows of each lang, those with the lowest hashed doc_id.
+
+    Only a share of each language's ids, taken by their hash, is ranked at all.
+    The share gives ten standard deviations more ids than wanted, so the ranking
+    of a language stays as short however many rows it has.
+    """
+    usable = (labelled.where(F.col("lang").isNotNull() & F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+              .select("doc_id", "text", "lang", F.xxhash64("doc_id").alias("hash")))
+    ranked = per_language + 10 * math.ceil(math.sqrt(per_language)) + 100
+    highest = usable.groupBy("lang").agg(
+        (F.least(F.lit(1.0), F.lit(float(ranked)) / F.count(F.lit(1))) * 2.0 ** 64 - 2.0 ** 63).alias("highest"))
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    ids = (usable.select("lang", "doc_id", "hash").join(F.broadcast(highest), "lang")
+           .where(F.col("hash") <= F.col("highest")).withColumn("k", F.row_number().over(order))
+           .where(F.col("k") <= per_language).select("doc_id").distinct())
+    return (usable.join(F.broadcast(ids), "doc_id", "left_semi").groupBy("doc_id")
+            .agg(F.min(F.struct("lang", "text")).alias("row")).select("row.*"))
+
+
+def _with_features(sample: DataFrame) -> DataFrame:
+    """lang and features (``DIMENSIONS`` numbers of 32 bits) of each text, so that no text leaves its task."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row.tobytes() for group in ngram_features(batch["text"]) for row in group]
+            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(rows, pa.binary())], names=["lang", "features"])
+
+    return sample.mapInArrow(read, "lang string, features binary")
+
+
 def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on at most ``per_language`` rows of each lang in ``labelled`` (doc_id, text, lang).
 
@@ -116,17 +147,12 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     ones. Rows without a lang or without a letter are left out. With no
     labelled row at all the model knows no language.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = (usable.select("lang", "doc_id").withColumn("k", F.row_number().over(order))
-           .where(F.col("k") <= per_language).select("doc_id").distinct())
-    rows = (usable.join(F.broadcast(ids), "doc_id", "left_semi").groupBy("doc_id")
-            .agg(F.min(F.struct("lang", "text")).alias("row")).select("row.*").toArrow())
+    rows = _with_features(_sample(labelled, per_language)).toArrow()
     labels = rows["lang"].to_pylist()
     languages = tuple(sorted(set(labels)))
     if not languages:
         return LanguageModel((), np.zeros((0, 1)), np.zeros((DIMENSIONS, 1), np.float32), np.zeros(1), np.ones(1))
-    features = np.concatenate(list(ngram_features(rows["text"].combine_chunks())))
+    features = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, DIMENSIONS)
     codes = codewords(len(languages))
     of = np.array([languages.index(name) for name in labels])
     wanted = codes[of].astype(np.float32)

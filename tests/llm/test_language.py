@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from clutchspark.llm.language import RIDGE, _ridge, codewords, fit_languages, language_of
+from clutchspark.llm.language import RIDGE, _ridge, _sample, codewords, fit_languages, language_of
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -47,3 +47,14 @@ def test_ridge_over_rows_or_columns():
         rows, wanted = draw.random(shape, np.float32), draw.random((shape[0], 3), np.float32)
         expected = np.linalg.inv(rows.T @ rows + RIDGE * np.eye(shape[1])) @ rows.T @ wanted
         assert np.allclose(_ridge(rows, wanted), expected, atol=1e-3)
+
+
+def test_sample_holds_the_lowest_hashes_of_each_language(spark):
+    docs = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"),
+        F.when(F.col("id") % 100 == 0, "de").otherwise("en").alias("lang"), F.xxhash64("id").alias("h"))
+    by_lang = {}
+    for row in docs.orderBy("h").collect():
+        by_lang.setdefault(row.lang, []).append((row.lang, row.text))
+    found = [tuple(row) for row in _sample(docs, 400).collect()]
+    assert sorted(found) == sorted(by_lang["en"][:400] + by_lang["de"][:400])
