@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from clutchspark.session import cut_lineage, remove_written
 
 
-def _point_to_least(edges: DataFrame, only_smaller: bool) -> DataFrame:
-    """Replace each node's edges by edges from its neighbours to the least node around it."""
+def _point_to_least(edges: DataFrame, only_smaller: bool, written: list[str]) -> DataFrame:
+    """Replace each node's edges by edges from its neighbours to the least node around it.
+
+    The least nodes are written first: both sides of the join then come
+    straight from a shuffle, which lets Spark split the edges of a node with
+    very many neighbours over several tasks.
+    """
     if only_smaller:
         around = edges
     else:
         around = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = around.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    least = cut_lineage(around.groupBy("a").agg(F.min("b").alias("b"))
+                        .select("a", F.least("a", "b").alias("least")), written)
     joined = around.join(least, "a")
     if only_smaller:
         moved = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
@@ -40,7 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        current = cut_lineage(_point_to_least(_point_to_least(current, False), True), written)
+        near = cut_lineage(_point_to_least(current, False, written), written)
+        current = cut_lineage(_point_to_least(near, True, written), written)
         remove_written(spark, written[:-1])
         del written[:-1]
     return current.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
