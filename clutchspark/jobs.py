@@ -328,7 +328,8 @@ def trade_kills(spark: SparkSession, base_dir: str) -> DataFrame:
 def clutch_situations_from_kills(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per player, team and opponents alive: last-player situations and those won by elimination."""
     return kills.clutch_situations_from_kills(
-        _kills(spark, base_dir, "game_id", "round_number", "kill_time", "eliminated", "eliminated_team"),
+        _kills(spark, base_dir, "game_id", "round_number", "kill_time", "eliminator", "eliminator_team",
+               "eliminated", "eliminated_team"),
         _t(spark, base_dir, "overview"))
 
 

@@ -8,7 +8,7 @@ an aggregation that combines inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clutchspark.functions.numeric import fraction, int_div
@@ -226,6 +226,25 @@ FROM e GROUP BY player, team
 """
 
 
+def _fielded(kills: DataFrame, rosters: DataFrame, team_size: int) -> DataFrame:
+    """game_id, team, its players, and for maps with a substitute each one's first and last round.
+
+    Who of a larger roster was on the field shows in the kill feed: a player
+    takes part from the first to the last round in which they kill or die.
+    """
+    roster = rosters.groupBy("game_id", "team").agg(F.collect_set(F.struct("player")).alias("players"))
+    larger = (roster.where(F.size("players") > team_size)
+              .select("game_id", "team", F.explode("players.player").alias("player")))
+    seen = kills.select("game_id", "round_number", F.explode(F.array(
+        F.struct(F.col("eliminator_team").alias("team"), F.col("eliminator").alias("player")),
+        F.struct(F.col("eliminated_team").alias("team"), F.col("eliminated").alias("player")))).alias("who"))
+    spans = (seen.select("game_id", "round_number", "who.*").join(larger, ["game_id", "team", "player"], "left_semi")
+             .groupBy("game_id", "team", "player")
+             .agg(F.min("round_number").alias("first"), F.max("round_number").alias("last"))
+             .groupBy("game_id", "team").agg(F.collect_list(F.struct("player", "first", "last")).alias("spans")))
+    return roster.join(spans, ["game_id", "team"], "left")
+
+
 def clutch_situations_from_kills(kills: DataFrame, rosters: DataFrame, team_size: int = 5) -> DataFrame:
     """Per player, team and opponents alive: 1vX situations entered and won by elimination.
 
@@ -234,55 +253,51 @@ def clutch_situations_from_kills(kills: DataFrame, rosters: DataFrame, team_size
     (kill_time, kill_id) order). The clutch player is the one member of the
     team's roster for that map (``rosters``: game_id, team, player) not yet
     dead; rounds where the roster leaves more or fewer than one are skipped.
+    Where a roster holds a substitute, only players on the field in that round
+    count; a round is skipped if they are not ``team_size``.
     ``opponents_alive`` is ``team_size`` minus the other team's players dead
     by then; situations with none alive are skipped. A situation is won by
     elimination when every opponent dies in the round and the clutch player,
     if they die, dies after the last of them. Rounds won on the spike are not
     visible in the kill feed, so they count as situations only.
 
-    Deaths are first reduced to one row per player and round; every later
-    step works on those few rows per round (at most the two rosters).
+    A round's few deaths are gathered into one row, and all but the roster is
+    worked out inside that row.
     """
-    died = F.struct("kill_time", "kill_id")
-    dead = (kills.groupBy("game_id", "round_number", F.col("eliminated_team").alias("team"),
-                          F.col("eliminated").alias("player"))
-            .agg(F.min(died).alias("died")))
-    order = Window.partitionBy("game_id", "round_number", "team").orderBy("died")
-    dead = dead.withColumn("n", F.row_number().over(order))
-    moments = dead.where(F.col("n") == team_size - 1).select(
-        "game_id", "round_number", "team", F.col("died").alias("moment"))
-
-    others = dead.select("game_id", "round_number", F.col("team").alias("other_team"),
-                         F.col("died").alias("other_died"))
-    opponents = (moments.join(others, ["game_id", "round_number"])
-                 .where(F.col("other_team") != F.col("team"))
-                 .groupBy("game_id", "round_number", "team")
-                 .agg(F.count_if(F.col("other_died") <= F.col("moment")).alias("dead_by_then"),
-                      F.count(F.lit(1)).alias("dead_in_round"),
-                      F.max("other_died").alias("last_opponent_death")))
-
-    roster = rosters.select("game_id", "team", "player").distinct()
-    fallen = dead.where(F.col("n") <= team_size - 1).select("game_id", "round_number", "team", "player")
-    alone = (moments.join(roster, ["game_id", "team"])
-             .join(fallen, ["game_id", "round_number", "team", "player"], "left_anti")
-             .groupBy("game_id", "round_number", "team")
-             .agg(F.count(F.lit(1)).alias("left"), F.min("player").alias("player"))
-             .where(F.col("left") == 1))
-
-    own_death = dead.select("game_id", "round_number", "team", "player", F.col("died").alias("own_death"))
-    situations = (alone.join(opponents, ["game_id", "round_number", "team"], "left")
-                  .join(own_death, ["game_id", "round_number", "team", "player"], "left")
-                  .select("player", "team",
-                          (F.lit(team_size) - F.coalesce("dead_by_then", F.lit(0))).cast("long")
-                          .alias("opponents_alive"),
-                          (F.coalesce(F.col("dead_in_round"), F.lit(0)) >= team_size)
-                          .alias("all_opponents_dead"),
-                          "last_opponent_death", "own_death")
-                  .where(F.col("opponents_alive") >= 1))
-    won = F.col("all_opponents_dead") & (F.col("own_death").isNull()
-                                         | (F.col("own_death") > F.col("last_opponent_death")))
-    return (situations.groupBy("player", "team", "opponents_alive")
-            .agg(F.count(F.lit(1)).alias("situations"), F.count_if(won).alias("won_by_elimination")))
+    death = F.struct(F.struct("kill_time", "kill_id").alias("at"), F.col("eliminated_team").alias("team"),
+                     F.col("eliminated").alias("player"))
+    rounds = (kills.where("game_id is not null and round_number is not null").groupBy("game_id", "round_number")
+              .agg(F.sort_array(F.collect_list(death)).alias("every")))
+
+    def first_of_player(d: Column, i: Column) -> Column:
+        return ~F.exists(F.slice("every", F.lit(1), i),
+                         lambda e: e["team"].eqNullSafe(d["team"]) & e["player"].eqNullSafe(d["player"]))
+
+    sides = (rounds.select("game_id", "round_number", F.filter("every", first_of_player).alias("deaths"))
+             .withColumn("team", F.explode(F.array_distinct("deaths.team")))
+             .select("game_id", "round_number", "team",
+                     F.filter("deaths", lambda d: d["team"] == F.col("team")).alias("own"),
+                     F.filter("deaths", lambda d: d["team"] != F.col("team")).alias("others"))
+             .where(F.size("own") >= team_size - 1))
+
+    fielded = F.when(F.col("spans").isNull(), F.col("players.player")).otherwise(F.transform(
+        F.filter("spans", lambda s: F.col("round_number").between(s["first"], s["last"])), lambda s: s["player"]))
+    fallen = F.slice("own.player", 1, team_size - 1)
+    alone = (sides.join(_fielded(kills, rosters, team_size), ["game_id", "team"])
+             .withColumn("fielded", fielded)
+             .where(F.col("spans").isNull() | (F.size("fielded") == team_size))
+             .withColumn("left", F.filter("fielded", lambda p: p.isNull() | ~F.array_contains(
+                 F.filter(fallen, lambda f: f.isNotNull()), p)))
+             .where(F.size("left") == 1).withColumn("player", F.col("left")[0]))
+
+    moment = F.col("own")[team_size - 2]["at"]
+    own_death = F.filter("own", lambda d: d["player"] == F.col("player"))
+    last_opponent = F.array_max("others.at")
+    won = (F.size("others") >= team_size) & ((F.size(own_death) == 0) | (F.get(own_death, F.lit(0))["at"] > last_opponent))
+    return (alone.select("player", "team", (F.lit(team_size) - F.size(
+                F.filter("others", lambda d: d["at"] <= moment))).cast("long").alias("opponents_alive"), won.alias("won"))
+            .where("opponents_alive >= 1").groupBy("player", "team", "opponents_alive")
+            .agg(F.count(F.lit(1)).alias("situations"), F.count_if("won").alias("won_by_elimination")))
 
 
 CLUTCH_SITUATIONS_FROM_KILLS_SQL = f"""
@@ -305,12 +320,26 @@ opp AS (
   FROM m JOIN d x ON x.game_id = m.game_id AND x.round_number = m.round_number AND x.team <> m.team
   GROUP BY m.game_id, m.round_number, m.team),
 ro AS (SELECT DISTINCT game_id, team, player FROM overview),
-alone AS (
-  SELECT m.game_id, m.round_number, m.team, min(ro.player) AS player
+seen AS (
+  SELECT game_id, team, player, min(round_number) AS first_round, max(round_number) AS last_round
+  FROM (SELECT game_id, round_number, eliminator_team AS team, eliminator AS player FROM k
+        UNION ALL SELECT game_id, round_number, eliminated_team, eliminated FROM k)
+  GROUP BY game_id, team, player),
+members AS (SELECT game_id, team, count(*) AS members FROM ro GROUP BY game_id, team),
+fielded AS (
+  SELECT m.game_id, m.round_number, m.team, ro.player, members,
+         count(*) OVER (PARTITION BY m.game_id, m.round_number, m.team) AS on_field
   FROM m JOIN ro ON ro.game_id = m.game_id AND ro.team = m.team
-  WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.game_id = m.game_id AND d.round_number = m.round_number
-                    AND d.team = m.team AND d.player = ro.player AND d.n <= 4)
-  GROUP BY m.game_id, m.round_number, m.team HAVING count(*) = 1),
+  JOIN members c ON c.game_id = m.game_id AND c.team = m.team
+  LEFT JOIN seen ON seen.game_id = ro.game_id AND seen.team = ro.team AND seen.player = ro.player
+  WHERE members <= 5 OR m.round_number BETWEEN first_round AND last_round),
+alone AS (
+  SELECT f.game_id, f.round_number, f.team, min(f.player) AS player
+  FROM fielded f
+  WHERE (members <= 5 OR on_field = 5)
+    AND NOT EXISTS (SELECT 1 FROM d WHERE d.game_id = f.game_id AND d.round_number = f.round_number
+                    AND d.team = f.team AND d.player = f.player AND d.n <= 4)
+  GROUP BY f.game_id, f.round_number, f.team HAVING count(*) = 1),
 s AS (
   SELECT a.player, a.team, 5 - coalesce(o.dead_by_then, 0) AS opponents_alive,
          coalesce(o.dead_in_round, 0) >= 5

@@ -9,10 +9,11 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clutchspark.functions.text import winner_name
+from clutchspark.operators.numbering import number_rows
 from clutchspark.session import cut_lineage, remove_written
 
 # Elo rounds between writes of the rating and pending tables.
@@ -80,11 +81,8 @@ def team_strength_rank(series: DataFrame, damping: float = 0.85, tolerance: floa
         if stats["total"] is None or stats["delta"] / stats["total"] <= tolerance:
             break
     total = ranks.agg(F.sum("y")).first()[0] or 1.0
-    order = Window.orderBy(F.desc("score"), F.asc("team"))
-    # The ranking window has no partition key: it runs on one row per team,
-    # which is the size of the league, not of the data.
     scored = ranks.select("team", (F.col("y") / F.lit(total)).alias("score"))
-    return scored.select("team", "score", F.row_number().over(order).cast("long").alias("rank"))
+    return number_rows(scored, [F.desc("score"), F.asc("team")], "rank")
 
 
 def team_elo_ratings(series: DataFrame, start: float = 1000.0, k_factor: float = 32.0,

@@ -240,10 +240,13 @@ def test_clutch_situations_from_kills(spark):
     # Round 3: R1's death is recorded twice under two ids; three distinct deaths only.
     r3 = [("B1", "Blue", "R1", "Red"), ("B2", "Blue", "R1", "Red"), ("B1", "Blue", "R2", "Red"),
           ("B1", "Blue", "R3", "Red")]
-    # Game 2 has a six-player Red roster, so four deaths leave two players.
+    # Game 2 has a six-player Red roster, and the feed does not show who of them played.
     g2 = [("B1", "Blue", p, "Red") for p in red[:4]]
+    # Game 3: R6 replaces R1 after round 1; in both rounds one of five is left against four.
+    before = [("R5", "Red", "B1", "Blue")] + [("B2", "Blue", p, "Red") for p in red[:4]]
+    after = [("R6", "Red", "B1", "Blue")] + [("B2", "Blue", p, "Red") for p in red[1:]]
     rows, k = [], 0
-    for game, rnd, events in ((1, 1, r1), (1, 2, r2), (1, 3, r3), (2, 1, g2)):
+    for game, rnd, events in ((1, 1, r1), (1, 2, r2), (1, 3, r3), (2, 1, g2), (3, 1, before), (3, 2, after)):
         for i, (killer, kteam, victim, vteam) in enumerate(events):
             k += 1
             rows.append((k, game, rnd, t0 + (100 * rnd + i) * s, killer, kteam, victim, vteam))
@@ -251,11 +254,13 @@ def test_clutch_situations_from_kills(spark):
                                        "eliminator string, eliminator_team string, eliminated string, "
                                        "eliminated_team string")
     roster_rows = ([(1, "Red", p) for p in red] + [(1, "Blue", p) for p in blue]
-                   + [(2, "Red", p) for p in red + ["R6"]] + [(2, "Blue", p) for p in blue])
+                   + [(g, "Red", p) for g in (2, 3) for p in red + ["R6"]]
+                   + [(g, "Blue", p) for g in (2, 3) for p in blue])
     roster = spark.createDataFrame(roster_rows, "game_id long, team string, player string")
     got = {(r.player, r.team, r.opponents_alive): (r.situations, r.won_by_elimination)
            for r in kills.clutch_situations_from_kills(feed, roster).collect()}
-    assert got == {("R5", "Red", 4): (1, 1), ("B5", "Blue", 1): (1, 0), ("R5", "Red", 5): (1, 0)}
+    assert got == {("R5", "Red", 4): (2, 1), ("R6", "Red", 4): (1, 0), ("B5", "Blue", 1): (1, 0),
+                   ("R5", "Red", 5): (1, 0)}
 
 
 def test_label_check_flags_mixed_and_miscounted_labels(spark):
