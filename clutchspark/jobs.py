@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from clutchspark.operators.dedupe import one_per_key
 from clutchspark.plans import (
-    agents, awards, form, impact, kills, lineups, maps, models, players, ratings, records, report, sorted_report,
-    summaries, teams, trends)
+    agents, awards, calendar, form, impact, kills, lineups, maps, models, players, ratings, records, report, rounds,
+    sorted_report, summaries, teams, trends)
 from clutchspark.session import cut_lineage, new_run_dir
 from clutchspark.sources import kill_table
 from clutchspark.sources.schemas import SEASON_SCHEMAS
@@ -289,8 +289,30 @@ def player_stats_reconciliation(spark: SparkSession, base_dir: str, out_dir: str
     return checked
 
 
+def award_race(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The leader of four season awards at the end of every week."""
+    return calendar.award_race(*[_t(spark, base_dir, t) for t in ("rounds_kills", "overview", "maps_scores")])
+
+
+def schedule_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of maps that one team is recorded on at the same time."""
+    return calendar.schedule_conflicts(_t(spark, base_dir, "maps_scores"))
+
+
 # Kill events
 
+def round_timelines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every round with its kills in order and the running lead to ``<out_dir>/rounds``; return that table."""
+    path = f"{out_dir or new_run_dir(spark, 'round_timelines')}/rounds"
+    rounds.round_timelines(_t(spark, base_dir, "rounds_kills")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def agent_matchups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each agent fares against every other, by eliminations."""
+    return rounds.agent_matchups(_t(spark, base_dir, "rounds_kills"), _t(spark, base_dir, "overview"))
+
+
 def _kills(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """The feed collapsed to its earliest delivery per kill_id, reading only ``columns``.
 

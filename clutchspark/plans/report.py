@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clutchspark.plans import awards, maps, players, teams, trends
+from clutchspark.session import cut_lineage
 
 Analysis = tuple[Callable[..., DataFrame], tuple[str, ...]]
 
@@ -111,17 +112,19 @@ def export_results_csv(spark: SparkSession, tables: dict[str, DataFrame], out_di
                        names: list[str] | None = None) -> DataFrame:
     """Write each analysis as a CSV folder, read it back and compare; return line counts.
 
-    The comparison is a multiset difference in both directions (``exceptAll``),
-    computed by Spark; any difference raises an error naming the analysis.
+    Each analysis is computed once, into a table in the shared folder that the
+    CSV files are written from and compared with. The comparison counts every
+    row on both sides; any difference raises an error naming the analysis.
     """
     written = {}
     for name in names or list(SEASON_ANALYSES):
         path = f"{out_dir}/{name}"
-        result = analysis_result(name, tables)
+        result = cut_lineage(analysis_result(name, tables))
         write_csv(result, path)
         back = read_csv(spark, path, result.schema)
         written[name] = back
-        differs = back.exceptAll(result).unionByName(result.exceptAll(back))
+        sides = result.select("*", F.lit(1).alias("_side")).unionByName(back.select("*", F.lit(-1).alias("_side")))
+        differs = sides.groupBy(*result.columns).agg(F.sum("_side").alias("_surplus")).where("_surplus <> 0")
         if not differs.isEmpty():
             raise ValueError(f"CSV export of {name} does not read back to the same rows")
     return _counts(spark, written, "lines_written")
