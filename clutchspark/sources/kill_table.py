@@ -3,9 +3,13 @@
 A table kept by :func:`upsert_kill_feed` is a folder of finished Parquet tables::
 
     batches/<name>/           valid deliveries of one batch
-    versions/<n>/kills/       all kills merged so far, by ``kill_date``
+    versions/<n>/kills/       the days that this version changed, by ``kill_date``
+    versions/<n>/days/        the folder of every day, of this version or an earlier one
     versions/<n>/merged/      names of the batches in it, written last
 
+A merge only rewrites the days that its kills belong to, so its cost follows
+the new deliveries and not the history.
+
 Nothing that readers use is ever overwritten by a merge. A table counts once
 Spark has put its ``_SUCCESS`` file in place, and a version once ``merged`` has
 one, so a run can stop anywhere: unfinished folders are passed over and the
@@ -17,6 +21,7 @@ rule does not depend on the order or the number of times batches are merged.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +81,18 @@ def _last_version(spark: SparkSession, target: str) -> tuple[str | None, set[str
     return path, {r.value for r in spark.read.text(f"{path}/merged").collect()}
 
 
+def _version_days(spark: SparkSession, version: str | None) -> dict[str, str]:
+    """The folder, below ``versions``, that holds each day of a version: one short name per day."""
+    if version is None:
+        return {}
+    return {r.value.rsplit("=", 1)[-1]: r.value for r in spark.read.text(f"{version}/days").collect()}
+
+
+def _read_days(spark: SparkSession, target: str, folders: Iterable[str]) -> DataFrame:
+    paths = [f"{target}/versions/{f}" for f in folders]
+    return spark.read.schema(ROUNDS_KILLS).parquet(*paths) if paths else spark.createDataFrame([], ROUNDS_KILLS)
+
+
 def merge_kill_batch(spark: SparkSession, target: str, batch: DataFrame, name: str | None = None) -> None:
     """Add one batch of raw deliveries to the table at ``target``.
 
@@ -96,25 +113,42 @@ def current_kills(spark: SparkSession, target: str) -> DataFrame:
     """The table kept at ``target`` as it stands: one row per valid kill_id."""
     version, merged = _last_version(spark, target)
     new = [n for n in _names(spark, f"{target}/batches", "_SUCCESS") if n not in merged]
-    kills = read_kill_table(spark, f"{version}/kills") if version else None
-    if new:
-        added = spark.read.schema(ROUNDS_KILLS).parquet(*[f"{target}/batches/{n}" for n in new])
-        kills = earliest_deliveries(kills.unionByName(added) if version else added)
-    return spark.createDataFrame([], ROUNDS_KILLS) if kills is None else kills
+    kills = _read_days(spark, target, _version_days(spark, version).values())
+    return earliest_deliveries(kills.unionByName(_read_batches(spark, target, new))) if new else kills
+
+
+def _read_batches(spark: SparkSession, target: str, names: Iterable[str]) -> DataFrame:
+    return spark.read.schema(ROUNDS_KILLS).parquet(*[f"{target}/batches/{n}" for n in names])
+
+
+def _days_of(kills: DataFrame) -> set[str]:
+    return {r.day.isoformat() for r in kills.select(utc_date("kill_time").alias("day")).distinct().collect()}
 
 
 def write_version(spark: SparkSession, target: str) -> None:
-    """Merge the last version and the batches since into a new version, then switch to it."""
-    names = _names(spark, f"{target}/batches", "_SUCCESS")
-    _, merged = _last_version(spark, target)
-    if merged.issuperset(names):
+    """Merge the batches since the last version into a new version, then switch to it.
+
+    The days to rewrite are those of the new kills and those where the table
+    holds other deliveries of them; only ids and times are read to find these.
+    """
+    version, merged = _last_version(spark, target)
+    new = [n for n in _names(spark, f"{target}/batches", "_SUCCESS") if n not in merged]
+    if not new:
         return
+    folders = _version_days(spark, version)
+    added = _read_batches(spark, target, new)
+    stored = _read_days(spark, target, folders.values())
+    changed = _days_of(added) | _days_of(stored.join(added.select("kill_id"), "kill_id", "left_semi"))
     # An unfinished version keeps its number; the new one takes the next.
     taken = _names(spark, f"{target}/versions", "")
-    path = f"{target}/versions/{int(taken[-1]) + 1 if taken else 1:08d}"
-    _write_by_day(current_kills(spark, target), f"{path}/kills")
-    listed = spark.createDataFrame([(n,) for n in sorted(merged.union(names))], "value string")
-    listed.coalesce(1).write.text(f"{path}/merged")
+    number = f"{int(taken[-1]) + 1 if taken else 1:08d}"
+    path = f"{target}/versions/{number}"
+    before = _read_days(spark, target, [f for day, f in folders.items() if day in changed])
+    _write_by_day(earliest_deliveries(before.unionByName(added)), f"{path}/kills")
+    written = [f"{number}/kills/{n}" for n in _names(spark, f"{path}/kills", "") if n.startswith(PARTITION)]
+    kept = [f for day, f in folders.items() if day not in changed]
+    for name, lines in (("days", kept + written), ("merged", [*merged, *new])):
+        spark.createDataFrame([(n,) for n in sorted(lines)], "value string").coalesce(1).write.text(f"{path}/{name}")
 
 
 def batch_days(rounds_kills: DataFrame) -> list:

@@ -128,6 +128,20 @@ def test_upsert_moves_a_kill_to_the_day_of_its_earlier_delivery(spark):
         kill_table.write_version(spark, target)
 
 
+def test_merge_rewrites_only_the_days_it_changes(spark):
+    d = dt.datetime
+    target = f"{_scratch()}/kills"
+    first = [_kill(i, d(2026, 3, 9), kill_time=d(2026, 3, i, 12)) for i in range(1, 6)]
+    # A new kill on the second, and an earlier delivery that moves kill 4 to the sixth.
+    second = [_kill(7, d(2026, 3, 10), kill_time=d(2026, 3, 2, 13)), _kill(4, d(2026, 3, 8), kill_time=d(2026, 3, 6, 1))]
+    for rows in (first, second):
+        kill_table.merge_kill_batch(spark, target, _feed(spark, rows))
+        kill_table.write_version(spark, target)
+    assert sorted(n for n in os.listdir(f"{target}/versions/00000002/kills") if n.startswith("kill_date")) \
+        == ["kill_date=2026-03-02", "kill_date=2026-03-06"]
+    assert spark_rows(kill_table.current_kills(spark, target)) == spark_rows(kills.clean_kills(_feed(spark, first + second)))
+
+
 def test_upsert_survives_a_stop_while_switching_versions(spark):
     feed = made_up_feed(spark)
     expected = spark_rows(kills.clean_kills(feed))
