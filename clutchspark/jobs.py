@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clutchspark.operators.dedupe import one_per_key
 from clutchspark.plans import (
     agents, awards, calendar, form, impact, kills, lineups, maps, models, players, ratings, records, report, rounds,
-    sorted_report, summaries, teams, trends)
+    similar, sorted_report, summaries, teams, trends)
 from clutchspark.session import cut_lineage, new_run_dir
 from clutchspark.sources import kill_table
 from clutchspark.sources.schemas import SEASON_SCHEMAS
@@ -274,6 +274,11 @@ def player_impact_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return impact.player_impact_ratings(_t(spark, base_dir, "overview"), _t(spark, base_dir, "maps_scores"))
 
 
+def similar_players(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every player, the five others whose play is most alike."""
+    return similar.similar_players(_t(spark, base_dir, "overview"))
+
+
 def match_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
     """One sheet per series: result, maps in playing order and top players."""
     return form.match_sheets(
