@@ -9,6 +9,10 @@ driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +20,7 @@ from clutchspark.functions.text import winner_name
 from clutchspark.operators.numbering import number_rows
 from clutchspark.session import cut_lineage, remove_written
 
-# Elo rounds between writes of the rating and pending tables.
+# Elo passes between writes of the table of series.
 LINEAGE_ROUNDS = 8
 
 
@@ -85,83 +89,80 @@ def team_strength_rank(series: DataFrame, damping: float = 0.85, tolerance: floa
     return number_rows(scored, [F.desc("score"), F.asc("team")], "rank")
 
 
+def _replay(series: Iterator[pa.RecordBatch], by: list[str], start: float, k_factor: float) -> Iterator[pa.RecordBatch]:
+    """Replay the series of some teams, in time order; each row leaves as its opponent's row for the next pass.
+
+    A row is one team's view of a series: ``score`` (1 won, 0 lost), ``known``
+    (the opponent's rating before it) and ``own`` (the team's, two passes ago).
+    Opponents that are replayed here too count with their present rating.
+    """
+    ratings: dict[tuple, float] = {}
+    last, before = None, start
+    for batch in series:
+        split = list(zip(*[batch[c].to_pylist() for c in by])) if by else [()] * batch.num_rows
+        mine, after, moved = [], [], []
+        for key, match, team, opponent, score, known, own in zip(
+                split, *[batch[c].to_pylist() for c in ("match_id", "team", "opponent", "score", "known", "own")]):
+            rating = ratings.get((*key, team), start)
+            # The opponent's row of the same series may have come just before this one.
+            theirs = before if (key, match) == last else ratings.get((*key, opponent), known)
+            last, before = (key, match), rating
+            ratings[*key, team] = rating + k_factor * (score - 1.0 / (1.0 + 10.0 ** ((theirs - rating) / 400.0)))
+            mine.append(rating)
+            after.append(ratings[*key, team])
+            moved.append(rating != own)
+        changed = {"team": batch["opponent"], "opponent": batch["team"], "score": pc.subtract(1.0, batch["score"]),
+                   "known": pa.array(mine, pa.float64()), "own": batch["known"],
+                   "after": pa.array(after, pa.float64()), "moved": pa.array(moved, pa.bool_())}
+        yield pa.RecordBatch.from_arrays([changed.get(c, batch[c]) for c in batch.schema.names], batch.schema.names)
+
+
 def team_elo_ratings(series: DataFrame, start: float = 1000.0, k_factor: float = 32.0,
                      by: tuple[str, ...] = ()) -> DataFrame:
     """Elo rating of every team, replayed over the decided series in time order.
 
-    Series are applied in (played_at, match_id) order. Each round applies, at
-    once, every pending series that is the earliest pending one for both of
-    its teams: those series share no team, and each sees its teams' ratings
-    after all their earlier series, so the result equals a one-by-one replay.
-    The globally earliest pending series always qualifies, so every round
-    makes progress. Rounds are joins over the pending series and the per-team
-    rating table; the number of rounds is the longest chain of series linked
-    through a shared team, not the number of series. Each round's tables are
-    written to the shared folder to keep the plan flat.
+    Series are applied in (played_at, match_id) order. The teams are dealt out
+    over the tasks, and each pass replays all series of every team with the
+    opponents' ratings of the pass before. Ratings only depend on earlier
+    series, so once a pass changes none of them they equal a one-by-one replay.
+    An opponent's error counts for less than a twentieth in one series, so this
+    takes far fewer passes than the longest chain of series linked by a shared
+    team, which is the most it could take.
 
     ``by`` names columns of ``series`` (such as ``tournament``) that split the
     replay into independent ones: a team then has one rating per value, all
-    starting at ``start``, and the splits replay side by side in the same
-    rounds.
+    starting at ``start``, and the splits replay side by side.
 
     One row per team (and ``by`` value) in any series: final rating, series
     applied and the peak rating reached (the starting rating counts).
     """
     by = list(by)
-    rounds = 0
+    spark = series.sparkSession
+    w = F.trim(F.lower(winner_name("match_result")))
+    series = series.withColumn("score_a", F.when(F.trim(F.lower("team_a")) == w, F.lit(1.0))
+                               .when(F.trim(F.lower("team_b")) == w, F.lit(0.0)))
+    views = F.array(
+        F.struct(F.col("team_a").alias("team"), F.col("team_b").alias("opponent"), F.col("score_a").alias("score")),
+        F.struct(F.col("team_b").alias("team"), F.col("team_a").alias("opponent"), (1.0 - F.col("score_a")).alias("score")))
+    all_sides = cut_lineage(series.select(*by, "played_at", "match_id", F.inline(views)))
+    sides = all_sides.where(F.col("score").isNotNull()).select(
+        "*", *[F.lit(start).alias(c) for c in ("known", "own", "after")], F.lit(True).alias("moved"))
     # Tables written for this replay that a later plan may still read.
     live: list[str] = []
-    w = F.trim(F.lower(winner_name("match_result")))
-    decided = series.select(
-        *by, "match_id", "team_a", "team_b", F.struct("played_at", "match_id").alias("ord"),
-        F.when(F.trim(F.lower("team_a")) == w, F.lit(1.0))
-        .when(F.trim(F.lower("team_b")) == w, F.lit(0.0)).alias("score_a"))
-    pending = cut_lineage(decided.where(F.col("score_a").isNotNull()), live)
-    teams = (series.select(*by, F.col("team_a").alias("team"))
-             .unionByName(series.select(*by, F.col("team_b").alias("team"))).distinct())
-    state = cut_lineage(teams.select(*by, "team", F.lit(start).alias("rating"),
-                                     F.lit(0).cast("long").alias("matches"),
-                                     F.lit(start).alias("peak_rating")), live)
-
-    def of_side(df: DataFrame, side: str, **renames: str) -> DataFrame:
-        return df.select(*by, F.col("team").alias(f"team_{side}"),
-                         *[F.col(old).alias(new) for new, old in renames.items()])
-
+    tasks = spark.sparkContext.defaultParallelism
     while True:
-        sides = pending.select(*by, "ord", F.inline(F.array(F.struct(F.col("team_a").alias("team")),
-                                                            F.struct(F.col("team_b").alias("team")))))
-        first = sides.groupBy(*by, "team").agg(F.min("ord").alias("first"))
-        frontier = (pending
-                    .join(of_side(first, "a", first_a="first"), [*by, "team_a"])
-                    .join(of_side(first, "b", first_b="first"), [*by, "team_b"])
-                    .where((F.col("ord") == F.col("first_a")) & (F.col("ord") == F.col("first_b")))
-                    .select(*by, "match_id", "team_a", "team_b", "score_a"))
-        rated = (frontier
-                 .join(of_side(state, "a", ra="rating"), [*by, "team_a"])
-                 .join(of_side(state, "b", rb="rating"), [*by, "team_b"]))
-        expected_a = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (F.col("rb") - F.col("ra")) / 400.0))
-        change = F.lit(k_factor) * (F.col("score_a") - expected_a)
-        updates = cut_lineage(rated.select(*by, "match_id", F.inline(F.array(
-            F.struct(F.col("team_a").alias("team"), (F.col("ra") + change).alias("new_rating")),
-            F.struct(F.col("team_b").alias("team"), (F.col("rb") - change).alias("new_rating"))))), live)
-        # An empty frontier means nothing is pending: the earliest pending
-        # series would otherwise always be in it.
-        if updates.isEmpty():
+        for _ in range(LINEAGE_ROUNDS):
+            sides = (sides.repartition(tasks, *by, "team").sortWithinPartitions("played_at", "match_id", *by)
+                     .mapInArrow(lambda rows: _replay(rows, by, start, k_factor), sides.schema))
+        sides = cut_lineage(sides, live)
+        remove_written(spark, live[:-1])
+        del live[:-1]
+        if sides.where("moved").isEmpty():
             break
-        merged = state.join(updates.select(*by, "team", "new_rating"), [*by, "team"], "left")
-        state = merged.select(
-            *by, "team", F.coalesce("new_rating", "rating").alias("rating"),
-            (F.col("matches") + F.col("new_rating").isNotNull().cast("long")).alias("matches"),
-            F.greatest("peak_rating", F.coalesce("new_rating", "peak_rating")).alias("peak_rating"))
-        pending = pending.join(updates.select("match_id"), "match_id", "left_anti")
-        rounds += 1
-        # The rating and pending tables gain one join per round over the
-        # written updates; they are written every few rounds to keep it short.
-        if rounds % LINEAGE_ROUNDS == 0:
-            fresh: list[str] = []
-            state, pending = cut_lineage(state, fresh), cut_lineage(pending, fresh)
-            # The new tables were read from everything written before; no
-            # remaining plan reads those any more.
-            remove_written(series.sparkSession, live)
-            live = fresh
-    return state
+    # Each row holds its opponent's rating after the series.
+    rated = sides.groupBy(*by, F.col("opponent").alias("team")).agg(
+        F.max_by("after", F.struct("played_at", "match_id")).alias("rating"),
+        F.count(F.lit(1)).alias("matches"), F.greatest(F.max("after"), F.lit(start)).alias("peak_rating"))
+    idle = all_sides.select(*by, "team").distinct().join(rated, [*by, "team"], "left_anti")
+    return rated.unionByName(idle.select(*by, "team", F.lit(start).alias("rating"), F.lit(0).cast("long").alias("matches"),
+                                         F.lit(start).alias("peak_rating")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from clutchspark import jobs
 from clutchspark.plans import ratings
@@ -147,3 +148,29 @@ def test_elo_long_chain_removes_superseded_tables(spark):
     left = set(os.listdir(lineage)) - before
     # The last rewrite's two tables and the update tables written after it.
     assert len(left) <= 2 + ratings.LINEAGE_ROUNDS + 1
+
+
+def _round_robin(spark, tournaments):
+    """Made-up series: eight teams in turn, 80 series for each tournament, linked into one long chain."""
+    import datetime as dt
+    t0 = dt.datetime(2026, 2, 1)
+    rows = [(i, tournaments[i % len(tournaments)], f"T{i % 8}", f"T{(i + 1) % 8}", f"T{(i + i // 3 % 2) % 8} won",
+             t0 + dt.timedelta(hours=i // len(tournaments))) for i in range(80 * len(tournaments))]
+    return spark.createDataFrame(rows, "match_id long, tournament string, team_a string, team_b string, "
+                                       "match_result string, played_at timestamp"), rows
+
+
+def _count_writes(monkeypatch):
+    written = []
+    cut = ratings.cut_lineage
+    monkeypatch.setattr(ratings, "cut_lineage", lambda *args: written.append(1) or cut(*args))
+    return written
+
+
+def test_elo_writes_far_fewer_tables_than_the_longest_chain_has_series(spark, monkeypatch):
+    series, rows = _round_robin(spark, ["Cup"])
+    written = _count_writes(monkeypatch)
+    got = {r.team: (r.rating, r.matches, r.peak_rating) for r in ratings.team_elo_ratings(series).collect()}
+    expected = replay_elo([(when, i, a, b, float(res == f"{a} won")) for i, _, a, b, res, when in rows])
+    assert got == {t: pytest.approx(tuple(x[t] for x in expected), rel=1e-12) for t in expected[0]}
+    assert len(written) <= 8
