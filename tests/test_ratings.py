@@ -174,3 +174,15 @@ def test_elo_writes_far_fewer_tables_than_the_longest_chain_has_series(spark, mo
     expected = replay_elo([(when, i, a, b, float(res == f"{a} won")) for i, _, a, b, res, when in rows])
     assert got == {t: pytest.approx(tuple(x[t] for x in expected), rel=1e-12) for t in expected[0]}
     assert len(written) <= 8
+
+
+def test_elo_replays_tournaments_side_by_side_in_few_tables(spark, monkeypatch):
+    series, rows = _round_robin(spark, ["Cup", "League", "Open"])
+    written = _count_writes(monkeypatch)
+    got = {(r.tournament, r.team): (r.rating, r.matches, r.peak_rating)
+           for r in ratings.team_elo_ratings(series, by=("tournament",)).collect()}
+    for name in ("Cup", "League", "Open"):
+        expected = replay_elo([(when, i, a, b, float(res == f"{a} won")) for i, t, a, b, res, when in rows if t == name])
+        assert {k[1]: v for k, v in got.items() if k[0] == name} \
+            == {t: pytest.approx(tuple(x[t] for x in expected), rel=1e-12) for t in expected[0]}
+    assert len(written) <= 8
