@@ -22,10 +22,3 @@ def utc_hour(time: str) -> Column:
     """The start of the UTC hour of a timestamp column."""
     hours = F.floor(F.unix_micros(time) / HOUR_MICROS)
     return F.timestamp_micros(hours.cast("long") * HOUR_MICROS)
-
-
-def in_utc_day(time: str, day: dt.date) -> Column:
-    """Whether a timestamp column lies in ``day``; a range that scans can use as a filter."""
-    start = (day - _EPOCH).days * DAY_MICROS
-    return ((F.col(time) >= F.timestamp_micros(F.lit(start)))
-            & (F.col(time) < F.timestamp_micros(F.lit(start + DAY_MICROS))))

@@ -2,7 +2,8 @@
 
 A table kept by :func:`upsert_kill_feed` is a folder of finished Parquet tables::
 
-    batches/<name>/           valid deliveries of one batch
+    batches/<name>/           valid deliveries of one batch, or of several in
+                              folders ``batch=<name>`` of their own
     versions/<n>/kills/       the days that this version changed, by ``kill_date``
     versions/<n>/days/        the folder of every day, of this version or an earlier one
     versions/<n>/merged/      names of the batches in it, written last
@@ -27,12 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from clutchspark.functions.utc import in_utc_day, utc_date
+from clutchspark.functions.utc import utc_date
 from clutchspark.plans.kills import earliest_deliveries, split_valid
 from clutchspark.sources.schemas import ROUNDS_KILLS
 
 KILL_COLUMNS = [f.name for f in ROUNDS_KILLS.fields]
 PARTITION = "kill_date"
+BATCH = "batch"
 TABLE_SCHEMA = StructType(ROUNDS_KILLS.fields + [StructField(PARTITION, DateType(), True)])
 
 
@@ -109,16 +111,25 @@ def _store_batch(target: str, batch: DataFrame, name: str) -> None:
     earliest_deliveries(valid).write.mode("overwrite").parquet(f"{target}/batches/{name}")
 
 
+def _stored_batches(spark: SparkSession, target: str) -> dict[str, str]:
+    """The folder, below ``batches``, of every finished batch by its name."""
+    found = {}
+    for folder in _names(spark, f"{target}/batches", "_SUCCESS"):
+        inner = [n for n in _names(spark, f"{target}/batches/{folder}", "") if n.startswith(f"{BATCH}=")]
+        found |= {n.split("=", 1)[1]: f"{folder}/{n}" for n in inner} or {folder: folder}
+    return found
+
+
 def current_kills(spark: SparkSession, target: str) -> DataFrame:
     """The table kept at ``target`` as it stands: one row per valid kill_id."""
     version, merged = _last_version(spark, target)
-    new = [n for n in _names(spark, f"{target}/batches", "_SUCCESS") if n not in merged]
+    new = [folder for name, folder in _stored_batches(spark, target).items() if name not in merged]
     kills = _read_days(spark, target, _version_days(spark, version).values())
     return earliest_deliveries(kills.unionByName(_read_batches(spark, target, new))) if new else kills
 
 
-def _read_batches(spark: SparkSession, target: str, names: Iterable[str]) -> DataFrame:
-    return spark.read.schema(ROUNDS_KILLS).parquet(*[f"{target}/batches/{n}" for n in names])
+def _read_batches(spark: SparkSession, target: str, folders: Iterable[str]) -> DataFrame:
+    return spark.read.schema(ROUNDS_KILLS).parquet(*[f"{target}/batches/{f}" for f in folders])
 
 
 def _days_of(kills: DataFrame) -> set[str]:
@@ -132,11 +143,11 @@ def write_version(spark: SparkSession, target: str) -> None:
     holds other deliveries of them; only ids and times are read to find these.
     """
     version, merged = _last_version(spark, target)
-    new = [n for n in _names(spark, f"{target}/batches", "_SUCCESS") if n not in merged]
+    new = {name: folder for name, folder in _stored_batches(spark, target).items() if name not in merged}
     if not new:
         return
     folders = _version_days(spark, version)
-    added = _read_batches(spark, target, new)
+    added = _read_batches(spark, target, new.values())
     stored = _read_days(spark, target, folders.values())
     changed = _days_of(added) | _days_of(stored.join(added.select("kill_id"), "kill_id", "left_semi"))
     # An unfinished version keeps its number; the new one takes the next.
@@ -163,24 +174,24 @@ def batch_days(rounds_kills: DataFrame) -> list:
 
 def upsert_kill_feed(spark: SparkSession, rounds_kills: DataFrame, target: str,
                      stop_after: int | None = None) -> DataFrame:
-    """Merge the feed into ``target`` one ingestion day at a time, oldest first.
+    """Merge the feed into ``target`` in batches of one ingestion day, oldest first.
 
     Days stored by an earlier run are skipped, unless the feed has received
-    more deliveries of that day since. The days added are merged into a new
-    version once, at the end. ``stop_after`` ends the run after that many days,
-    before that merge. Returns the table as it stands.
+    more valid deliveries of that day since. One pass over the feed stores all
+    missing days, each as a batch of its own; they count once all are written.
+    They are merged into a new version once, at the end. ``stop_after`` ends
+    the run after that many days, before that merge. Returns the table as it
+    stands.
     """
     _, merged = _last_version(spark, target)
-    stored = merged.union(_names(spark, f"{target}/batches", "_SUCCESS"))
-    added = 0
-    for day, deliveries in batch_days(rounds_kills):
-        name = f"{'undated' if day is None else day.isoformat()}-{deliveries}"
-        if name in stored:
-            continue
-        if added == stop_after:
-            return current_kills(spark, target)
-        in_day = F.col("ingested_at").isNull() if day is None else in_utc_day("ingested_at", day)
-        _store_batch(target, rounds_kills.where(in_day), name)
-        added += 1
-    write_version(spark, target)
+    stored = merged.union(_stored_batches(spark, target))
+    valid, _ = split_valid(rounds_kills)
+    days = [(day, f"{'undated' if day is None else day.isoformat()}-{deliveries}") for day, deliveries in batch_days(valid)]
+    missing = [(day, name) for day, name in days if name not in stored]
+    if missing[:stop_after]:
+        names = F.broadcast(spark.createDataFrame(missing[:stop_after], f"day date, {BATCH} string"))
+        (valid.join(names, utc_date("ingested_at").eqNullSafe(F.col("day"))).drop("day").hint("rebalance", BATCH)
+         .write.partitionBy(BATCH).parquet(f"{target}/batches/{uuid.uuid4().hex}"))
+    if stop_after is None or len(missing) <= stop_after:
+        write_version(spark, target)
     return current_kills(spark, target)

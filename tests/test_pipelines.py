@@ -106,6 +106,21 @@ def test_upsert_completes_a_day_that_was_merged_early(spark):
     assert sorted(r.kill_id for r in kill_table.current_kills(spark, target).collect()) == [1, 2, 3, 4]
 
 
+def test_upsert_stores_all_missing_days_in_one_pass(spark):
+    target = f"{_scratch()}/kills"
+    first = dt.datetime(2026, 3, 1, 8)
+    rows = [_kill(i, first + dt.timedelta(days=i % 12)) for i in range(1, 40)]
+    rows += [_kill(40, None), _kill(41, first + dt.timedelta(days=30), round_number=0)]
+    found = kill_table.upsert_kill_feed(spark, _feed(spark, rows), target)
+    assert spark_rows(found) == spark_rows(kills.clean_kills(_feed(spark, rows)))
+    (folder,) = os.listdir(f"{target}/batches")
+    days = sorted(n for n in os.listdir(f"{target}/batches/{folder}") if n.startswith("batch="))
+    assert len(days) == 13 and days[0] == "batch=2026-03-01-3" and days[-1] == "batch=undated-1"
+    # Nothing is missing now, so nothing is stored or merged again.
+    kill_table.upsert_kill_feed(spark, _feed(spark, rows), target)
+    assert os.listdir(f"{target}/batches") == [folder] and os.listdir(f"{target}/versions") == ["00000001"]
+
+
 def test_upsert_replaces_only_with_earlier_delivery(spark):
     d = dt.datetime
     target = f"{_scratch()}/kills"
