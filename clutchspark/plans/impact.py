@@ -4,8 +4,8 @@ Every player has one effect; a map's margin is expected to be the sum of the
 effects on one side minus that of the other. The effects are the regularised
 least-squares solution. With one unknown per player there is no matrix that one
 machine should hold, so the equations are solved by conjugate gradients: each
-step multiplies by two joins over (map, player) rows and writes one row per
-player.
+step multiplies by one join over the pairs of players who met and writes one
+row per player.
 """
 
 from __future__ import annotations
@@ -33,12 +33,22 @@ def sides_of_games(maps_scores: DataFrame) -> DataFrame:
                                          F.struct(F.col("team_b").alias("team"), F.lit(-1.0).alias("side")))))
 
 
-def _times_players(played: DataFrame, values: DataFrame) -> DataFrame:
+def _meetings(played: DataFrame) -> DataFrame:
+    """player, other and weight: games of two players on the same side minus those on opposite sides.
+
+    This is the equations' matrix without the penalty. It has a row for every two
+    players who ever met, whatever the number of games.
+    """
+    members = played.groupBy("game").agg(F.collect_list(F.struct("player", "side")).alias("members"))
+    return (members.select("members", F.explode("members").alias("a")).select("a", F.explode("members").alias("b"))
+            .groupBy(F.col("a.player").alias("player"), F.col("b.player").alias("other"))
+            .agg(F.sum(F.col("a.side") * F.col("b.side")).alias("weight")))
+
+
+def _times_players(meetings: DataFrame, values: DataFrame) -> DataFrame:
     """player and product: the equations' matrix, without the penalty, times the column ``u`` of ``values``."""
-    expected = (played.join(values.select("player", "u"), "player").groupBy("game")
-                .agg(F.sum(F.col("side") * F.col("u")).alias("expected")))
-    return (played.join(expected, "game").groupBy("player")
-            .agg(F.sum(F.col("side") * F.col("expected")).alias("product")))
+    return (meetings.join(values.select(F.col("player").alias("other"), "u"), "other").groupBy("player")
+            .agg(F.sum(F.col("weight") * F.col("u")).alias("product")))
 
 
 def player_impact_ratings(overview: DataFrame, maps_scores: DataFrame, penalty: float = PENALTY,
@@ -56,6 +66,7 @@ def player_impact_ratings(overview: DataFrame, maps_scores: DataFrame, penalty:
     players = overview.select("game_id", "map", "team", "player").distinct()
     played = cut_lineage(sides_of_games(maps_scores).join(players, ["game_id", "map", "team"])
                          .groupBy("game", "player").agg(F.sum("side").alias("side"), F.first("margin").alias("margin")))
+    meetings = cut_lineage(_meetings(played))
     zero = F.lit(0.0)
     start = played.groupBy("player").agg(
         F.count(F.lit(1)).alias("maps"), (F.sum(F.col("side") * F.col("side")) + penalty).alias("scale"),
@@ -64,7 +75,7 @@ def player_impact_ratings(overview: DataFrame, maps_scores: DataFrame, penalty:
 
     def with_product(values: DataFrame) -> DataFrame:
         w: Column = F.coalesce("product", zero) + penalty * F.col("u")
-        return cut_lineage(values.join(_times_players(played, values), "player", "left").withColumn("w", w).drop("product"), written)
+        return cut_lineage(values.join(_times_players(meetings, values), "player", "left").withColumn("w", w).drop("product"), written)
 
     state = with_product(state)
     before, step = None, 0.0

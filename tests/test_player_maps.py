@@ -85,6 +85,25 @@ def test_impact_equals_a_dense_solution(spark):
         assert got[name][1] == len({r[0] for r in rows if r[3] == name})
 
 
+def test_impact_steps_do_not_read_the_games(spark, monkeypatch):
+    """Made-up games of the same four players; the solver's steps only read the players and who met."""
+    steps, cut = [], impact.cut_lineage
+
+    def noted(df, *written):
+        if written:
+            steps.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return cut(df, *written)
+
+    monkeypatch.setattr(impact, "cut_lineage", noted)
+    rows = [(g, "Basalt", "Red" if p < 2 else "Blue", f"p{p}") for g in range(6) for p in range(4)]
+    games = [(g, "Basalt", "Red", "Blue", 13, g) for g in range(6)]
+    found = impact.player_impact_ratings(
+        spark.createDataFrame(rows, "game_id long, map string, team string, player string"),
+        spark.createDataFrame(games, "game_id long, map string, team_a string, team_b string, team_a_score int, team_b_score int"))
+    assert {r.player: r.maps for r in found.collect()} == {f"p{p}": 6 for p in range(4)}
+    assert len(steps) > 1 and not any("game#" in text for text in steps[1:])
+
+
 def test_impact_without_games(spark):
     overview = spark.createDataFrame([], "game_id long, map string, team string, player string")
     scores = spark.createDataFrame([], "game_id long, map string, team_a string, team_b string, team_a_score int, team_b_score int")
