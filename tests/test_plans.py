@@ -44,3 +44,14 @@ def test_results_survive_repartitioning(spark, sf001):
     a = {tuple(r) for r in players.consistency_rating(table).collect()}
     b = {tuple(r) for r in players.consistency_rating(table.repartition(13, "player")).collect()}
     assert a == b
+
+
+def _below_last_shuffle(df) -> str:
+    return plan(df).split("Exchange hashpartitioning")[-1]
+
+
+def test_collapsing_kills_sorts_no_whole_file_split(spark, sf0001):
+    from clutchspark.plans import kills
+    from clutchspark.sources.tables import load_table, table_path
+    text = _below_last_shuffle(kills.clean_kills(load_table(spark, "rounds_kills", table_path(sf0001, "rounds_kills"))))
+    assert "FileScan" in text and "Aggregate" not in text and "Sort" not in text
