@@ -55,3 +55,9 @@ def test_collapsing_kills_sorts_no_whole_file_split(spark, sf0001):
     from clutchspark.sources.tables import load_table, table_path
     text = _below_last_shuffle(kills.clean_kills(load_table(spark, "rounds_kills", table_path(sf0001, "rounds_kills"))))
     assert "FileScan" in text and "Aggregate" not in text and "Sort" not in text
+
+
+def test_load_report_holds_no_whole_file_split(spark, sf0001):
+    from clutchspark.sources.tables import load_report, load_season
+    text = _below_last_shuffle(load_report(load_season(spark, sf0001, ["rounds_kills"])))
+    assert "FileScan" in text and "Aggregate" not in text
