@@ -160,43 +160,33 @@ def trade_kills(kills: DataFrame, window_seconds: int = 5) -> DataFrame:
     counts a player's kills that traded at least one death; ``traded_deaths``
     counts deaths a teammate traded. ``kills`` is the collapsed feed.
 
-    The pairing is an equi-join of each death with the deaths of its killer in
-    the same round: a player dies about once per round, so a death meets at
-    most a handful of candidate trades whatever the size of the feed.
-
-    Kills without a kill_id are left out. Every use of ``kills`` below then
-    starts from the same filtered plan, so Spark computes the collapse once
-    and reuses its shuffle for all of them.
+    A round's few kills are gathered into one row and compared inside that row,
+    so the feed is shuffled once for the whole analysis. Kills without a
+    kill_id are left out; those without a game or round trade nothing.
     """
-    window = F.lit(window_seconds * 1_000_000)
     kills = kills.where(F.col("kill_id").isNotNull())
-    deaths = kills.select(*ROUND_KEYS, F.col("kill_id").alias("d_id"), F.col("kill_time").alias("d_time"),
-                          F.col("eliminator").alias("target"), F.col("eliminator_team").alias("target_team"),
-                          F.col("eliminated").alias("d_player"), F.col("eliminated_team").alias("d_team"))
-    answers = kills.select(*ROUND_KEYS, F.col("kill_id").alias("t_id"), F.col("kill_time").alias("t_time"),
-                           F.col("eliminated").alias("target"), F.col("eliminated_team").alias("target_team"),
-                           F.col("eliminator").alias("t_player"), F.col("eliminator_team").alias("t_team"))
-    gap = F.unix_micros("t_time") - F.unix_micros("d_time")
-    pairs = (deaths.join(answers, [*ROUND_KEYS, "target", "target_team"])
-             .where((F.col("t_team") == F.col("d_team")) & (F.col("t_id") != F.col("d_id"))
-                    & (gap >= 0) & (gap <= window)))
-
-    def tagged(df: DataFrame, player: str, team: str, flag: int) -> DataFrame:
-        flags = [F.lit(int(i == flag)).alias(n) for i, n in
-                 enumerate(["kills", "deaths", "trade_kills", "traded_deaths"])]
-        return df.select(F.col(player).alias("player"), F.col(team).alias("team"), *flags)
-
-    # Each kill counts once for its killer and once for its victim, in one pass.
-    roles = kills.select(F.inline(F.array(
-        F.struct(F.col("eliminator").alias("player"), F.col("eliminator_team").alias("team"),
-                 F.lit(1).alias("kills"), F.lit(0).alias("deaths")),
-        F.struct(F.col("eliminated").alias("player"), F.col("eliminated_team").alias("team"),
-                 F.lit(0).alias("kills"), F.lit(1).alias("deaths")))))
-    rows = (roles.select("player", "team", "kills", "deaths",
-                         F.lit(0).alias("trade_kills"), F.lit(0).alias("traded_deaths"))
-            .unionByName(tagged(pairs.select("t_id", "t_player", "t_team").distinct(), "t_player", "t_team", 2))
-            .unionByName(tagged(pairs.select("d_id", "d_player", "d_team").distinct(), "d_player", "d_team", 3)))
-    totals = rows.groupBy("player", "team").agg(
+    no_round = F.when(F.col("game_id").isNull() | F.col("round_number").isNull(), F.col("kill_id"))
+    kill = F.struct("kill_id", F.unix_micros("kill_time").alias("at"), "eliminator", "eliminator_team",
+                    "eliminated", "eliminated_team")
+    rounds = kills.groupBy(*ROUND_KEYS, no_round.alias("no_round")).agg(F.collect_list(kill).alias("every"))
+
+    def trades(answer: Column, death: Column) -> Column:
+        return ((answer["eliminated"] == death["eliminator"]) & (answer["eliminated_team"] == death["eliminator_team"])
+                & (answer["eliminator_team"] == death["eliminated_team"]) & (answer["kill_id"] != death["kill_id"])
+                & (answer["at"] - death["at"]).between(0, window_seconds * 1_000_000))
+
+    def roles(k: Column) -> Column:
+        """The kill as its killer's and as its victim's."""
+        traded = F.exists("every", lambda death: trades(k, death))
+        avenged = F.exists("every", lambda answer: trades(answer, k))
+        none = F.lit(0)
+        return F.array(*[
+            F.struct(k[who].alias("player"), k[f"{who}_team"].alias("team"),
+                     *[c.alias(n) for n, c in zip(["kills", "deaths", "trade_kills", "traded_deaths"], counts)])
+            for who, counts in (("eliminator", [F.lit(1), none, F.when(traded, 1).otherwise(0), none]),
+                                ("eliminated", [none, F.lit(1), none, F.when(avenged, 1).otherwise(0)]))])
+
+    totals = rounds.select(F.inline(F.flatten(F.transform("every", roles)))).groupBy("player", "team").agg(
         *[F.sum(c).cast("long").alias(c) for c in ["kills", "deaths", "trade_kills", "traded_deaths"]])
     return totals.select("player", "team", "kills", "deaths", "trade_kills", "traded_deaths",
                          fraction("trade_kills", "kills").alias("trade_kill_share"),

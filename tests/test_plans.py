@@ -61,3 +61,7 @@ def test_load_report_holds_no_whole_file_split(spark, sf0001):
     from clutchspark.sources.tables import load_report, load_season
     text = _below_last_shuffle(load_report(load_season(spark, sf0001, ["rounds_kills"])))
     assert "FileScan" in text and "Aggregate" not in text
+
+
+def test_trade_kills_shuffles_by_kill_round_and_player_only(spark, sf0001):
+    assert plan(jobs.trade_kills(spark, sf0001)).count("Exchange") == 3
