@@ -10,6 +10,8 @@ driver.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +24,8 @@ from clutchspark.session import cut_lineage, remove_written
 
 # Elo passes between writes of the table of series.
 LINEAGE_ROUNDS = 8
+# One task replays up to this many series of a tournament (or other split) by itself, one by one.
+WHOLE_SERIES = 100_000
 
 
 def decided_series(series: DataFrame) -> DataFrame:
@@ -131,7 +135,10 @@ def team_elo_ratings(series: DataFrame, start: float = 1000.0, k_factor: float =
 
     ``by`` names columns of ``series`` (such as ``tournament``) that split the
     replay into independent ones: a team then has one rating per value, all
-    starting at ``start``, and the splits replay side by side.
+    starting at ``start``, and the splits replay side by side. A split of up to
+    ``WHOLE_SERIES`` series stays in one task. Every opponent is at hand there,
+    so a single pass is the one-by-one replay; only the teams of larger splits
+    are dealt out.
 
     One row per team (and ``by`` value) in any series: final rating, series
     applied and the peak rating reached (the starting rating counts).
@@ -147,20 +154,32 @@ def team_elo_ratings(series: DataFrame, start: float = 1000.0, k_factor: float =
     all_sides = cut_lineage(series.select(*by, "played_at", "match_id", F.inline(views)))
     sides = all_sides.where(F.col("score").isNotNull()).select(
         "*", *[F.lit(start).alias(c) for c in ("known", "own", "after")], F.lit(True).alias("moved"))
+    tasks = spark.sparkContext.defaultParallelism
+
+    def replayed(rows: DataFrame, *keys: str) -> DataFrame:
+        return (rows.repartition(tasks, *keys).sortWithinPartitions("played_at", "match_id", *by)
+                .mapInArrow(lambda batches: _replay(batches, by, start, k_factor), rows.schema))
+
+    done = []
+    if by:
+        # Two rows per series.
+        large = (sides.groupBy(*[F.col(c).alias(f"large_{c}") for c in by]).agg(F.count(F.lit(1)).alias("views"))
+                 .where(F.col("views") > 2 * WHOLE_SERIES))
+        is_large = reduce(and_, [F.col(c).eqNullSafe(F.col(f"large_{c}")) for c in by])
+        done.append(cut_lineage(replayed(sides.join(large, is_large, "left_anti"), *by)))
+        sides = sides.join(large, is_large, "left_semi")
     # Tables written for this replay that a later plan may still read.
     live: list[str] = []
-    tasks = spark.sparkContext.defaultParallelism
-    while True:
+    while not sides.where("moved").isEmpty():
         for _ in range(LINEAGE_ROUNDS):
-            sides = (sides.repartition(tasks, *by, "team").sortWithinPartitions("played_at", "match_id", *by)
-                     .mapInArrow(lambda rows: _replay(rows, by, start, k_factor), sides.schema))
+            sides = replayed(sides, *by, "team")
         sides = cut_lineage(sides, live)
         remove_written(spark, live[:-1])
         del live[:-1]
-        if sides.where("moved").isEmpty():
-            break
+    if live or not done:
+        done.append(sides)
     # Each row holds its opponent's rating after the series.
-    rated = sides.groupBy(*by, F.col("opponent").alias("team")).agg(
+    rated = reduce(DataFrame.unionByName, done).groupBy(*by, F.col("opponent").alias("team")).agg(
         F.max_by("after", F.struct("played_at", "match_id")).alias("rating"),
         F.count(F.lit(1)).alias("matches"), F.greatest(F.max("after"), F.lit(start)).alias("peak_rating"))
     idle = all_sides.select(*by, "team").distinct().join(rated, [*by, "team"], "left_anti")

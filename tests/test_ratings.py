@@ -186,3 +186,30 @@ def test_elo_replays_tournaments_side_by_side_in_few_tables(spark, monkeypatch):
         assert {k[1]: v for k, v in got.items() if k[0] == name} \
             == {t: pytest.approx(tuple(x[t] for x in expected), rel=1e-12) for t in expected[0]}
     assert len(written) <= 8
+
+
+def _check_tournaments(got, rows):
+    for name in {r[1] for r in rows}:
+        expected = replay_elo([(when, i, a, b, float(res == f"{a} won")) for i, t, a, b, res, when in rows if t == name])
+        assert {r.team: (r.rating, r.matches, r.peak_rating) for r in got if r.tournament == name} \
+            == {t: pytest.approx(tuple(x[t] for x in expected), rel=1e-12) for t in expected[0]}
+
+
+def test_elo_replays_tournaments_that_fit_one_task_in_one_pass(spark, monkeypatch):
+    series, rows = _round_robin(spark, ["Cup", "League", "Open"])
+    written = _count_writes(monkeypatch)
+    _check_tournaments(ratings.team_elo_ratings(series, by=("tournament",)).collect(), rows)
+    # The series, and their ratings after the only pass.
+    assert len(written) == 2
+
+
+def test_elo_deals_out_the_teams_of_a_large_tournament(spark, monkeypatch):
+    monkeypatch.setattr(ratings, "WHOLE_SERIES", 80)
+    _, cup = _round_robin(spark, ["Cup", "League"])
+    # Made-up series: the league has one more than a task may replay by itself.
+    rows = [*cup, (1000, "League", "T1", "T2", "T2 won", cup[-1][-1].replace(month=3))]
+    series = spark.createDataFrame(rows, "match_id long, tournament string, team_a string, team_b string, "
+                                         "match_result string, played_at timestamp")
+    written = _count_writes(monkeypatch)
+    _check_tournaments(ratings.team_elo_ratings(series, by=("tournament",)).collect(), rows)
+    assert len(written) > 2
